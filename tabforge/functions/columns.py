@@ -54,13 +54,13 @@ def before_first(c: str | Column, sep: str) -> Column:
 def whole_number(c: str | Column) -> Column:
     """A digits-only text read as a bigint, NULL otherwise."""
     c = col_(c)
-    return F.when(c.rlike(DIGITS_PATTERN), F.try_cast(c, "bigint"))
+    return F.when(c.rlike(DIGITS_PATTERN), c.try_cast("bigint"))
 
 
 def decimal_number(c: str | Column) -> Column:
     """A plain decimal text read as a double, NULL otherwise."""
     c = col_(c)
-    return F.when(c.rlike(DECIMAL_PATTERN), F.try_cast(c, "double"))
+    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
 
 
 def first_char(c: str | Column) -> Column:

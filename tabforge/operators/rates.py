@@ -35,3 +35,30 @@ def rate_by_columns(df: DataFrame, columns: dict[str, Column], label: str) -> Da
     return (long.where(F.col("value").isNotNull())
             .groupBy("column_name", "value")
             .agg(F.count(F.lit(1)).alias("n"), F.avg("_y").alias("rate")))
+
+
+def crosstab(df: DataFrame, row: str, col: str, max_columns: int = 10000) -> DataFrame:
+    """Zero-filled contingency table in long form, with row percentages to 2 places.
+
+    Every pair of an observed row value and an observed column value is listed, even with count
+    0.  The column vocabulary is bounded (``max_columns``), so it is inlined as a literal array and
+    exploded per row value; observed pair counts are then joined on.  Values compare exactly, so
+    case variants stay separate cells.
+    """
+    from pyspark.sql import Window
+    both = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
+    vocab = [r[0] for r in both.select(col).distinct().limit(max_columns + 1).collect()]
+    if len(vocab) > max_columns:
+        raise ValueError(f"{col} has more than {max_columns} values; a crosstab would be too wide")
+    pairs = both.groupBy(row, col).agg(F.count(F.lit(1)).alias("count"))
+    grid = both.select(row).distinct().select(row, F.explode(F.array(*[F.lit(v) for v in sorted(vocab)])).alias(col))
+    cells = grid.join(pairs, [row, col], "left").select(row, col, F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
+    total = F.sum("count").over(Window.partitionBy(row))
+    return cells.select(row, col, "count", F.round(F.col("count") * 100.0 / total, 2).alias("row_percent"))
+
+
+def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """The first ``k`` rows by ``order`` with ranks 1..k (each task keeps only its own best k)."""
+    from pyspark.sql import Window
+    top = df.orderBy(*order).limit(k)
+    return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))

@@ -1,10 +1,27 @@
+import pytest
+
 from tabforge.plans import exploration as ex
 from tests.oracle import assert_matches_sql
 
-
-def test_deck_solo_rates(spark, sf001):
-    assert_matches_sql(ex.deck_solo_rates(spark, sf001), ex.DECK_SOLO_RATES_SQL, sf001)
+CASES = [
+    ("deck_solo_rates", ex.DECK_SOLO_RATES_SQL),
+    ("rate_by_category", ex.RATE_BY_CATEGORY_SQL),
+    ("crosstab", ex.CROSSTAB_SQL),
+    ("zero_split", ex.ZERO_SPLIT_SQL),
+    ("spending_levels", ex.SPENDING_LEVELS_SQL),
+    ("top_groups", ex.TOP_GROUPS_SQL),
+    ("duplicate_names", ex.DUPLICATE_NAMES_SQL),
+    ("family_rates", ex.FAMILY_RATES_SQL),
+    ("group_size_summary", ex.GROUP_SIZE_SUMMARY_SQL),
+    ("group_size", ex.GROUP_SIZE_SQL),
+    ("histogram_by_label", ex.HISTOGRAM_BY_LABEL_SQL),
+    ("box_stats", ex.BOX_STATS_SQL),
+    ("density_by_label", ex.DENSITY_BY_LABEL_SQL),
+]
 
 
-def test_deck_solo_rates_odd(spark, odd):
-    assert_matches_sql(ex.deck_solo_rates(spark, odd), ex.DECK_SOLO_RATES_SQL, odd)
+@pytest.mark.parametrize("name,sql", CASES)
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_exploration_matches_sql(spark, request, which, name, sql):
+    base = request.getfixturevalue(which)
+    assert_matches_sql(getattr(ex, name)(spark, base), sql, base)
