@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
 
 import duckdb
-import numpy as np
-import pandas as pd
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
@@ -21,43 +20,45 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v, places):
-    if v is None:
-        return None
+    if isinstance(v, bool) or v is None:
+        return v
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
         if math.isinf(v):
             return v
-        return round(v + 0.0, places)
-    if isinstance(v, (np.floating,)):
-        return _norm(float(v), places)
-    if isinstance(v, (np.integer,)):
-        return int(v)
-    if isinstance(v, (np.bool_,)):
-        return bool(v)
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo is None else v.tz_convert("UTC").tz_localize(None)
+        return round(v + 0.0, places) + 0.0
+    if isinstance(v, int):
+        return float(v)
+    if isinstance(v, dt.datetime):
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None) if v.tzinfo else v
+    if isinstance(v, list):
+        return tuple(_norm(x, places) for x in v)
     return v
 
 
-def rows(df: pd.DataFrame, places: int) -> list[tuple]:
-    out = []
-    for rec in df.itertuples(index=False):
-        out.append(tuple(_norm(None if (not isinstance(v, (list, np.ndarray)) and pd.isna(v) and not isinstance(v, float)) else v, places) for v in rec))
-    return out
+def _rows(table, places):
+    cols = table.column_names
+    return cols, [tuple(_norm(r[c], places) for c in cols) for r in table.to_pylist()]
 
 
 def _sort_key(t):
     return tuple((0, "") if v is None else (1, str(v)) for v in t)
 
 
+def spark_rows(result, places=6):
+    return _rows(result.toArrow(), places)
+
+
+def sql_rows(sql, base, places=6):
+    return _rows(duck(base).sql(sql).to_arrow_table(), places)
+
+
 def assert_matches_sql(result, sql: str, base: str, places: int = 6, ordered: bool = False) -> None:
     """The Spark DataFrame and the SQL give the same rows (floats rounded to ``places``)."""
-    got = result.toPandas()
-    con = duck(base)
-    want = con.execute(sql).fetchdf()
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    g, w = rows(got, places), rows(want, places)
+    gc, g = spark_rows(result, places)
+    wc, w = sql_rows(sql, base, places)
+    assert gc == wc, (gc, wc)
     if not ordered:
         g, w = sorted(g, key=_sort_key), sorted(w, key=_sort_key)
     assert len(g) == len(w), (len(g), len(w))
