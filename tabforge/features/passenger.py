@@ -131,7 +131,7 @@ class MemberModel(FittedModel):
         sized = with_group_size(df, before_first(F.col(cfg["id"]), "_"), "GroupSize", "_grp")
         feats = [F.col("GroupSize"), F.when(F.col("GroupSize") == 1, 1).otherwise(0).cast("int").alias("IsSolo"),
                  code.cast("int").alias("AgeGroup"),
-                 F.when(F.col(cfg["vip"]) == F.lit(True), 1).otherwise(0).cast("int").alias("VIP_flag")]
+                 F.when(F.col(cfg["vip"]).cast("int") == 1, 1).otherwise(0).cast("int").alias("VIP_flag")]
         return sized.select(*[c for c in df.columns], *feats)
 
 
