@@ -128,21 +128,26 @@ class MemberModel(FittedModel):
         code = F.lit(codes["Unknown"])
         for lab, i in codes.items():
             code = F.when(label == F.lit(lab), F.lit(i)).otherwise(code)
-        sized = with_group_size(df, before_first(F.col(cfg["id"]), "_"), "GroupSize", "_grp")
-        feats = [F.col("GroupSize"), F.when(F.col("GroupSize") == 1, 1).otherwise(0).cast("int").alias("IsSolo"),
-                 code.cast("int").alias("AgeGroup"),
+        feats = [code.cast("int").alias("AgeGroup"),
                  F.when(F.col(cfg["vip"]).cast("int") == 1, 1).otherwise(0).cast("int").alias("VIP_flag")]
-        return sized.select(*[c for c in df.columns], *feats)
+        if not cfg.get("group_size", True):
+            return df.select(*df.columns, *feats)
+        sized = with_group_size(df, before_first(F.col(cfg["id"]), "_"), "GroupSize", "_grp")
+        size = [F.col("GroupSize"), F.when(F.col("GroupSize") == 1, 1).otherwise(0).cast("int").alias("IsSolo")]
+        return sized.select(*[c for c in df.columns], *size, *feats)
 
 
 class MemberFeatures(FittedEstimator):
     """Travel-group size and solo flag (counted within the table being transformed), age-group
-    code over the bins seen in training plus 'Unknown', and VIP as 0/1."""
+    code over the bins seen in training plus 'Unknown', and VIP as 0/1.
+
+    Group size is a statistic of the batch being transformed (a count joined back); with
+    ``group_size=False`` the stage is a pure projection, usable on a stream."""
 
     model_class = MemberModel
 
-    def __init__(self, id="PassengerId", age="Age", vip="VIP"):
-        super().__init__(id=id, age=age, vip=vip)
+    def __init__(self, id="PassengerId", age="Age", vip="VIP", group_size=True):
+        super().__init__(id=id, age=age, vip=vip, group_size=group_size)
 
     def fit_state(self, df, cfg):
         age_col = F.nanvl(F.col(cfg["age"]), F.lit(None).cast("double"))

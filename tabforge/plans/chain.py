@@ -39,8 +39,11 @@ class Rename(FittedEstimator):
         return {}
 
 
-def main_chain(scale_first: bool = True, handle_unknown: str = "ignore") -> Pipeline:
-    """The nine-stage passenger chain (without the vector assembler)."""
+def main_chain(scale_first: bool = True, handle_unknown: str = "ignore", group_size: bool = True) -> Pipeline:
+    """The nine-stage passenger chain (without the vector assembler).
+
+    ``group_size=False`` leaves out the per-table group size, the one statistic that depends on
+    the batch being transformed, so the fitted chain is a pure projection (stream-safe)."""
     scaler = Standardizer(NUMERIC, missing="nonfinite", scale=True)
     stages = [
         TypeConverter(0.05, narrow=True, cabin="Cabin"),
@@ -57,7 +60,7 @@ def main_chain(scale_first: bool = True, handle_unknown: str = "ignore") -> Pipe
         OneHotEncoder({"deck": "Deck", "HomePlanet": "HP", "Destination": "Dest"}, drop_sources=True),
         LabelEncoder(["CryoSleep", "VIP", "FirstNameInitial", "LastNameInitial"], handle_unknown),
         AmountFeatures(AMOUNTS),
-        MemberFeatures("PassengerId", "Age", "VIP"),
+        MemberFeatures("PassengerId", "Age", "VIP", group_size=group_size),
     ]
     if not scale_first:
         stages.append(scaler)

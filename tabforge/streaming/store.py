@@ -1,0 +1,88 @@
+"""A stored table keyed by one column, updated by idempotent, resumable merges.
+
+Each merge writes a new snapshot of the table and then appends one commit record (batch id,
+snapshot path) to a log table; a batch id already in the log is skipped, so rerunning a batch
+is a no-op and a stop between the two writes only leaves an unreferenced snapshot behind.  The
+merge itself is a latest-version reduction of (current snapshot + batch), i.e. a partial
+aggregate by key, so a redelivered or older version never replaces a newer one.
+
+This is copy-on-write: every commit rewrites the table.  Where a table format with MERGE is
+available (Delta Lake, Iceberg), the same ``merge`` contract maps onto it directly.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tabforge.sources.manifest import latest_versions
+
+LOG_SCHEMA = "batch_id string, snapshot string, seq bigint"
+
+
+class KeyedStore:
+    def __init__(self, spark: SparkSession, root: str, key: str, order: Sequence[str], columns: Sequence[str]):
+        self.spark, self.root, self.key = spark, root.rstrip("/"), key
+        self.order, self.columns = list(order), list(columns)
+        self._log: list[tuple[str, str, int]] | None = None
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.root}/_commits"
+
+    def _fs_exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(p)
+
+    def _log_files(self) -> int:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.log_path)
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(p):
+            return 0
+        return sum(1 for st in fs.listStatus(p) if st.getPath().getName().endswith(".parquet"))
+
+    def commits(self) -> list[tuple[str, str, int]]:
+        """Committed (batch_id, snapshot, seq) records, oldest first (a small table).
+
+        The log is re-read only when the number of commit files differs from what this object
+        has seen, so another writer's commits are never missed.
+        """
+        if self._log is None or self._log_files() != len(self._log):
+            if not self._fs_exists(self.log_path):
+                self._log = []
+            else:
+                rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
+                self._log = sorted(((r.batch_id, r.snapshot, r.seq) for r in rows), key=lambda t: t[2])
+        return list(self._log)
+
+    def applied(self) -> set[str]:
+        return {b for b, _, _ in self.commits()}
+
+    def current(self) -> DataFrame:
+        c = self.commits()
+        if not c:
+            raise RuntimeError("the store is empty; merge a batch first")
+        return self.spark.read.parquet(c[-1][1])
+
+    def merge(self, batch: DataFrame, batch_id: str) -> bool:
+        """Merge one batch of versions; False when this batch id was already committed."""
+        commits = self.commits()
+        if batch_id in {b for b, _, _ in commits}:
+            return False
+        seq = (commits[-1][2] + 1) if commits else 0
+        rows = batch.select(*self.columns)
+        if commits:
+            rows = self.spark.read.parquet(commits[-1][1]).select(*self.columns).unionByName(rows)
+        merged = latest_versions(rows, self.key, self.order, self.columns)
+        snap = f"{self.root}/snapshot-{seq:08d}"
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        merged.repartition(n, self.key).write.mode("overwrite").parquet(snap)
+        self.spark.createDataFrame([(batch_id, snap, seq)], LOG_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(self.log_path)
+        self._log = commits + [(batch_id, snap, seq)]
+        return True
