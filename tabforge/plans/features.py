@@ -386,3 +386,13 @@ SELECT PassengerId, is_training, GroupSize, CAST(GroupSize = 1 AS INT) AS IsSolo
        CAST(coalesce(VIP, false) AS INT) AS VIP_flag
 FROM r, codes
 """
+
+
+def pca_projection(spark: SparkSession, base: str) -> DataFrame:
+    """Two-component principal projection of the standardized Age and amounts."""
+    from tabforge.features.pca import CenteredPCA
+    train, score = _both(spark, base, NUMERIC)
+    std = Standardizer(NUMERIC, missing="nonfinite").fit(train)
+    ztrain, zscore = std.transform(train), std.transform(score)
+    pca = CenteredPCA(NUMERIC, 2, "pc").fit(ztrain)
+    return _stack(pca, ztrain, zscore, ["pc1", "pc2"])

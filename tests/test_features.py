@@ -30,3 +30,21 @@ CASES = [
 def test_features_match_sql(spark, request, which, name, sql):
     base = request.getfixturevalue(which)
     assert_matches_sql(getattr(fe, name)(spark, base), sql, base)
+
+
+def test_pca_matches_numpy(spark, sf001):
+    import numpy as np
+    from tabforge.sources.manifest import NUMERIC
+    rows = {r.PassengerId: r for r in fe.standardize(spark, sf001).collect()}
+    train = np.array([[getattr(r, c) for c in NUMERIC] for r in rows.values() if r.is_training])
+    cov = np.cov(train, rowvar=False, bias=True)
+    vals, vecs = np.linalg.eigh(cov)
+    comps = []
+    for i in np.argsort(vals)[::-1][:2]:
+        v = vecs[:, i]
+        comps.append(v if v[np.argmax(np.abs(v))] > 0 else -v)
+    mean = train.mean(axis=0)
+    for r in fe.pca_projection(spark, sf001).collect():
+        z = np.array([getattr(rows[r.PassengerId], c) for c in NUMERIC]) - mean
+        assert r.pc1 == pytest.approx(float(z @ comps[0]), abs=1e-6)
+        assert r.pc2 == pytest.approx(float(z @ comps[1]), abs=1e-6)
