@@ -115,3 +115,8 @@ def right_closed_bins(c: str | Column, edges: Sequence[float], labels: Sequence[
 def bool_text(c: str | Column) -> Column:
     """Cast to text, booleans as 'true'/'false'."""
     return col_(c).cast("string")
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col_(ts)) / F.lit(86_400_000_000)).cast("int"))

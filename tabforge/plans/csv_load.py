@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tabforge.sources.csv_lines import (MANIFEST_FIELDS, MANIFEST_HEADER, NUMBER_FIELDS, PLAIN_DECIMAL, quarantine,
                                         split_lines, typed_manifest_rows, validate_manifest_lines)
-from tabforge.sources.manifest import read_table
 
 LINE_SCHEMA = "line_id bigint, file_name string, line_no bigint, line string, landed_at timestamp"
 

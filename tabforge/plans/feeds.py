@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabforge.functions.columns import utc_date
 from tabforge.operators.ranks import running_before
 from tabforge.plans.sql_common import CURRENT_MANIFEST_CTE, CURRENT_SCORING_CTE
 from tabforge.sources.manifest import KEY, MANIFEST_COLUMNS, SCORE_COLUMNS, current_manifest, current_scoring, read_table
@@ -57,7 +58,7 @@ def late_arrival_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC receipt day: versions, versions more than a day late, their share, and the max delay."""
     v = distinct_versions(read_table(spark, base, "manifest"), ["record_id", "updated_at", "received_at"])
     delay = F.floor((F.unix_micros("received_at") - F.unix_micros("updated_at")) / F.lit(1_000_000)).cast("bigint")
-    per = v.groupBy(F.to_date(F.col("received_at")).alias("receipt_date")).agg(
+    per = v.groupBy(utc_date("received_at").alias("receipt_date")).agg(
         F.count(F.lit(1)).alias("versions"), F.count_if(delay > 86400).alias("late"), F.max(delay).alias("max_delay_s"))
     return per.select("receipt_date", "versions", "late", (F.col("late") / F.col("versions")).alias("late_share"),
                       "max_delay_s")

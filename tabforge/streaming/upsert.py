@@ -15,13 +15,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabforge.sources.manifest import KEY, MANIFEST_COLUMNS, VERSION_ORDER, latest_versions
+from tabforge.functions.columns import utc_date
+from tabforge.sources.manifest import KEY, VERSION_ORDER, latest_versions
 from tabforge.streaming.store import KeyedStore
 
 
 def receipt_days(feed: DataFrame, ts: str = "received_at") -> list[str]:
     """The distinct UTC receipt days of a feed, in order (one small aggregate)."""
-    return [str(r[0]) for r in feed.select(F.to_date(F.col(ts)).alias("d")).distinct().orderBy("d").collect()]
+    return [str(r[0]) for r in feed.select(utc_date(ts).alias("d")).distinct().orderBy("d").collect()]
 
 
 def upsert_by_day(feed: DataFrame, store: KeyedStore, ts: str = "received_at", stop_after: int | None = None) -> KeyedStore:
@@ -36,7 +37,7 @@ def upsert_by_day(feed: DataFrame, store: KeyedStore, ts: str = "received_at", s
     for day in receipt_days(feed, ts):
         if day in done:
             continue
-        batch = feed.where(F.to_date(F.col(ts)) == F.lit(day).cast("date"))
+        batch = feed.where(utc_date(ts) == F.lit(day).cast("date"))
         store.merge(batch, day)
         applied_now += 1
         if stop_after is not None and applied_now >= stop_after:
