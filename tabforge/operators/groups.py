@@ -6,20 +6,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+HOT_GROUP_ROWS = 1_000_000
+MAX_HOT_GROUPS = 10_000
+
+
 def with_group_size(df: DataFrame, group: str | Column, size_col: str = "group_size",
-                    group_col: str = "_group") -> DataFrame:
+                    group_col: str = "_group", hot_rows: int = HOT_GROUP_ROWS,
+                    max_hot: int = MAX_HOT_GROUPS) -> DataFrame:
     """Attach the number of rows sharing each group value.
 
     Counts are a partial (map-side) aggregate, so even a group holding a large share of the rows
-    is summed in every map task and never gathered into one.  They are joined back on the group
-    key; a hot group on the large side is a skewed join partition, which adaptive execution
-    splits across tasks (``spark.sql.adaptive.skewJoin.enabled``).  A window partitioned by the
-    group would instead put the whole hot group into a single task.
+    is summed inside every map task and never gathered into one.  Joining the counts back is where
+    a hot group would hurt, so hot groups take a separate path: the largest groups with at least
+    ``hot_rows`` rows (at most ``max_hot`` of them, so the broadcast has a fixed bound) are joined
+    map-side by broadcast.  For the regular shuffle join of the other groups' counts, a hot row's
+    join key is replaced by a deterministic salt that matches nothing, which spreads hot rows
+    evenly over the shuffle instead of sending a whole group to one task.  A window partitioned by
+    the group would put a hot group into a single task.
     """
     g = F.col(group) if isinstance(group, str) else group
     keyed = df.withColumn(group_col, g)
     sizes = keyed.groupBy(group_col).agg(F.count(F.lit(1)).alias(size_col))
-    return keyed.join(sizes, on=group_col, how="left")
+    hot = sizes.where(F.col(size_col) >= hot_rows).orderBy(F.desc(size_col)).limit(max_hot) \
+        .select(F.col(group_col).alias("_hot_key"), F.col(size_col).alias("_hot_size"))
+    tagged = keyed.join(F.broadcast(hot), keyed[group_col] == F.col("_hot_key"), "left")
+    is_hot = F.col("_hot_size").isNotNull()
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(1 << 20))
+    tagged = tagged.withColumn("_jk", F.when(is_hot, F.lit(None)).otherwise(F.col(group_col))) \
+        .withColumn("_js", F.when(is_hot, salt).otherwise(F.lit(0)).cast("bigint"))
+    # Every group's count is on the regular path too: hot rows carry a NULL key there and match
+    # nothing, while heavy groups beyond the broadcast bound still find their count.
+    cold = sizes.select(
+        F.col(group_col).alias("_ck"), F.lit(0).cast("bigint").alias("_cs"), F.col(size_col).alias("_cold_size"))
+    joined = tagged.join(cold, (F.col("_jk") == F.col("_ck")) & (F.col("_js") == F.col("_cs")), "left")
+    return joined.withColumn(size_col, F.coalesce(F.col("_hot_size"), F.col("_cold_size"))) \
+        .drop("_hot_key", "_hot_size", "_jk", "_js", "_ck", "_cs", "_cold_size")
 
 
 def group_sizes(df: DataFrame, group: str | Column, size_col: str = "size") -> DataFrame:
