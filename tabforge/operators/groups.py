@@ -26,7 +26,9 @@ def with_group_size(df: DataFrame, group: str | Column, size_col: str = "group_s
     """
     g = F.col(group) if isinstance(group, str) else group
     keyed = df.withColumn(group_col, g)
-    sizes = keyed.groupBy(group_col).agg(F.count(F.lit(1)).alias(size_col))
+    # NULL groups match neither join; dropping them up front gives both branches the same counts
+    # subtree, so its shuffle runs once and is reused.
+    sizes = keyed.where(F.col(group_col).isNotNull()).groupBy(group_col).agg(F.count(F.lit(1)).alias(size_col))
     hot = sizes.where(F.col(size_col) >= hot_rows).orderBy(F.desc(size_col)).limit(max_hot) \
         .select(F.col(group_col).alias("_hot_key"), F.col(size_col).alias("_hot_size"))
     tagged = keyed.join(F.broadcast(hot), keyed[group_col] == F.col("_hot_key"), "left")
