@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tabforge.llm import byte_pairs, packing, quality, shingle_join, toxicity
+from tabforge.llm import (byte_pairs, collision_search, line_chunks, masked_model, packing, quality, quantised_vectors,
+                          sharding, shingle_join, toxicity)
 
 
 def read(spark: SparkSession, base: str, table: str) -> DataFrame:
@@ -23,18 +24,26 @@ def _scored(docs: DataFrame, weights, model, held_out) -> DataFrame:
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= model.THRESHOLD).cast("int").alias("predicted")))
 
 
+def quality_labels(spark: SparkSession, base: str) -> DataFrame:
+    """The quality labels to learn from; a fifth is held out."""
+    return read(spark, base, "labels").where(_remainder(5) != 0)
+
+
+def toxicity_labels(spark: SparkSession, base: str) -> DataFrame:
+    """The toxicity labels to learn from; a third is held out."""
+    return read(spark, base, "labels").where(_remainder(3) != 1)
+
+
 def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     """Quality score of every document; a fifth of the labels is held out of the fit."""
-    docs, held_out = read(spark, base, "documents"), _remainder(5) == 0
-    weights = quality.fit(docs, read(spark, base, "labels").where(~held_out))
-    return _scored(docs, weights, quality, held_out)
+    docs = read(spark, base, "documents")
+    return _scored(docs, quality.fit(docs, quality_labels(spark, base)), quality, _remainder(5) == 0)
 
 
 def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity score of every document; a third of the labels is held out of the fit."""
-    docs, held_out = read(spark, base, "documents"), _remainder(3) == 1
-    weights = toxicity.fit(docs, read(spark, base, "labels").where(~held_out))
-    return _scored(docs, weights, toxicity, held_out)
+    docs = read(spark, base, "documents")
+    return _scored(docs, toxicity.fit(docs, toxicity_labels(spark, base)), toxicity, _remainder(3) == 1)
 
 
 def encoded_documents(spark: SparkSession, base: str, tokenizers: str | None = None) -> DataFrame:
@@ -56,3 +65,30 @@ def packed_documents(spark: SparkSession, base: str, tokenizers: str | None = No
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Shingle count and near-duplicate group of every document, at a similarity of 0.8."""
     return shingle_join.join_similar(read(spark, base, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    rows = read(spark, base, "embeddings")
+    return collision_search.nearest(rows, rows.where("vec_id % 100 = 0"))
+
+
+def similar_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Links and groups of vectors of equal label with a cosine of 0.93 or more."""
+    return quantised_vectors.link_near(read(spark, base, "embeddings"))
+
+
+def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the passages that an earlier document has."""
+    return line_chunks.remove_repeats(read(spark, base, "documents").select("doc_id", "text"))
+
+
+def document_shards(spark: SparkSession, base: str) -> DataFrame:
+    """The shard of every document, for shards of at most 16 MB of text."""
+    return sharding.assign_shards(read(spark, base, "documents").select("doc_id", "text"), 16 << 20).drop("text")
+
+
+def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
+    """How well a masked language model of the whole corpus predicts each document."""
+    docs = read(spark, base, "documents").select("doc_id", "text")
+    return masked_model.score(docs, *masked_model.fit(docs)).drop("text")

@@ -113,5 +113,13 @@ def _printable_bytes() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
-byte_vocabulary = lru_cache(maxsize=2)(ByteVocabulary)
-word_vocabulary = lru_cache(maxsize=2)(WordVocabulary)
+@lru_cache(maxsize=2)
+def byte_vocabulary(ranks_file: bytes) -> ByteVocabulary:
+    """The vocabulary of a rank file's bytes, built once per process."""
+    return ByteVocabulary(ranks_file)
+
+
+@lru_cache(maxsize=2)
+def word_vocabulary(tokenizer_file: bytes) -> WordVocabulary:
+    """The vocabulary of a tokenizer file's bytes, built once per process."""
+    return WordVocabulary(tokenizer_file)
