@@ -54,25 +54,29 @@ class Model:
             setattr(self, name, part.reshape(shape))
 
     def hidden_layer(self, around: np.ndarray) -> np.ndarray:
-        return np.tanh(sum(self.context[k][around[:, k]] for k in range(len(NEIGHBOURS))) + self.bias)
+        total = self.context[0][around[:, 0]]
+        for k in range(1, len(NEIGHBOURS)):
+            total += self.context[k][around[:, k]]
+        total += self.bias
+        return np.tanh(total, out=total)
 
     def log_probability(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Log-probability of each target id given the ids around it."""
         h, (group, inner) = self.hidden_layer(around), np.divmod(target, self.s.groups)
-        out = _log_softmax(h @ self.group + self.group_bias)[np.arange(len(h)), group]
+        out = _log_share(h @ self.group + self.group_bias, group)
         for g, rows in _by_group(group):
-            out[rows] += _log_softmax(h[rows] @ self.inner[g] + self.inner_bias[g])[np.arange(len(rows)), inner[rows]]
+            out[rows] += _log_share(h[rows] @ self.inner[g] + self.inner_bias[g], inner[rows])
         return out
 
     def learn(self, around: np.ndarray, target: np.ndarray, rate: float) -> None:
         """One gradient step on the mean log-probability of a batch."""
         h, (group, inner) = self.hidden_layer(around), np.divmod(target, self.s.groups)
         step = np.float32(rate / len(h))
-        error = -np.exp(_log_softmax(h @ self.group + self.group_bias))
+        error = -_softmax(h @ self.group + self.group_bias)
         error[np.arange(len(h)), group] += 1
         back = error @ self.group.T
         for g, rows in _by_group(group):
-            own = -np.exp(_log_softmax(h[rows] @ self.inner[g] + self.inner_bias[g]))
+            own = -_softmax(h[rows] @ self.inner[g] + self.inner_bias[g])
             own[np.arange(len(rows)), inner[rows]] += 1
             back[rows] += own @ self.inner[g].T
             self.inner[g] += step * (h[rows].T @ own)
@@ -85,9 +89,18 @@ class Model:
             np.add.at(self.context[k], around[:, k], np.float32(0.1 * rate) * back)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+def _softmax(x: np.ndarray) -> np.ndarray:
+    # The hidden layer is bounded, so rows differ too little in size for one common shift to fail.
+    x = np.exp(x - x.max())
+    return x / (x @ np.ones(x.shape[1], x.dtype))[:, None]
+
+
+def _log_share(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log of the softmax of each row's chosen column."""
+    x -= x.max()
+    own = x[np.arange(len(x)), chosen]
+    np.exp(x, out=x)
+    return own - np.log(x @ np.ones(x.shape[1], x.dtype))
 
 
 def _by_group(group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
