@@ -62,22 +62,27 @@ class Model:
 
     def log_probability(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Log-probability of each target id given the ids around it."""
-        h, (group, inner) = self.hidden_layer(around), np.divmod(target, self.s.groups)
-        out = _log_share(h @ self.group + self.group_bias, group)
-        for g, rows in _by_group(group):
-            out[rows] += _log_share(h[rows] @ self.inner[g] + self.inner_bias[g], inner[rows])
+        order = np.argsort(target, kind="stable")
+        h, (group, inner) = self.hidden_layer(around[order]), np.divmod(target[order], self.s.groups)
+        own = _log_share(h @ self.group + self.group_bias, group)
+        for g, rows in _runs(group):
+            own[rows] += _log_share(h[rows] @ self.inner[g] + self.inner_bias[g], inner[rows])
+        out = np.empty_like(own)
+        out[order] = own
         return out
 
     def learn(self, around: np.ndarray, target: np.ndarray, rate: float) -> None:
         """One gradient step on the mean log-probability of a batch."""
+        order = np.argsort(target, kind="stable")
+        around, target = around[order], target[order]
         h, (group, inner) = self.hidden_layer(around), np.divmod(target, self.s.groups)
         step = np.float32(rate / len(h))
         error = -_softmax(h @ self.group + self.group_bias)
         error[np.arange(len(h)), group] += 1
         back = error @ self.group.T
-        for g, rows in _by_group(group):
+        for g, rows in _runs(group):
             own = -_softmax(h[rows] @ self.inner[g] + self.inner_bias[g])
-            own[np.arange(len(rows)), inner[rows]] += 1
+            own[np.arange(len(own)), inner[rows]] += 1
             back[rows] += own @ self.inner[g].T
             self.inner[g] += step * (h[rows].T @ own)
             self.inner_bias[g] += step * own.sum(0)
@@ -103,12 +108,10 @@ def _log_share(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return own - np.log(x @ np.ones(x.shape[1], x.dtype))
 
 
-def _by_group(group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(group, kind="stable")
-    cuts = np.flatnonzero(np.diff(group[order])) + 1
-    for rows in np.split(order, cuts):
-        if len(rows):
-            yield int(group[rows[0]]), rows
+def _runs(group: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each group and its stretch of a sorted column."""
+    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]
+    return ((int(group[a]), slice(a, b)) for a, b in zip(cuts[:-1], cuts[1:]) if b > a)
 
 
 def count_words(docs: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ class WordVocabulary:
         self.marks = [*added, *"\x1c\x1d\x1e\x1f"]  # the last four are white space to Python alone
         self.words, self.parts = Remembered(self._word), Remembered(self._part)
         to_byte = {char: byte for byte, char in _printable_bytes().items()}
-        ranks, self.ends_sentence = {}, np.zeros(max(spec["model"]["vocab"].values()) + 1, bool)
+        ranks, self.ends_sentence = {}, np.zeros(self.tokenizer.get_vocab_size(), bool)
         for token, rank in spec["model"]["vocab"].items():
             if token not in added:
                 core = token.removesuffix("</w>")
