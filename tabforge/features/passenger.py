@@ -9,6 +9,7 @@ from tabforge.features.base import FittedEstimator, FittedModel
 from tabforge.functions.columns import before_first, finite, part, whole_number
 from tabforge.operators.fitting import collect_stats
 from tabforge.operators.groups import with_group_size
+from tabforge.session import scratch_path
 
 QUANTILE_EDGES = [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]
 # Age bins (lo, hi] of the member features and their labels.
@@ -163,40 +164,31 @@ class MemberFeatures(FittedEstimator):
 
 
 class FirstSeenModel(FittedModel):
+    """Codes joined from the vocabulary table that fitting wrote."""
+
     def vocabulary(self, spark) -> DataFrame:
-        items = self.fitted()["vocab"]
-        return spark.createDataFrame(items, "value string, code int")
+        return spark.read.parquet(self.fitted()["table"])
 
     def apply(self, df, cfg, state):
-        items = state["vocab"]
-        unseen = state["unseen_code"]
-        value = F.col(cfg["column"]).cast("string")
-        known = [(v, c) for v, c in items if v is not None]
-        null_code = next((c for v, c in items if v is None), unseen)
-        m = F.create_map(*[a for v, c in known for a in (F.lit(v), F.lit(c))]) if known else None
-        code = F.when(value.isNull(), F.lit(null_code))
-        code = code.otherwise(F.coalesce(F.try_element_at(m, value), F.lit(unseen))) if m is not None \
-            else code.otherwise(F.lit(unseen))
-        return df.withColumn(cfg["output"], code.cast("int"))
+        codes = self.vocabulary(df.sparkSession).select(F.col("value").alias("_value"), F.col("code").alias("_code"))
+        joined = df.drop(cfg["output"]).join(codes, F.col(cfg["column"]).cast("string").eqNullSafe(F.col("_value")), "left")
+        return joined.withColumn(cfg["output"], F.coalesce("_code", F.lit(state["unseen_code"])).cast("int")).drop("_value", "_code")
 
 
 class FirstSeenEncoder(FittedEstimator):
     """Dense codes in order of first appearance (by ``order`` columns); NULL is a value of its own;
-    values unseen at fit share the next code.  The vocabulary must be bounded (``max_size``)
-    because the model inlines it."""
+    values unseen at fit share the next code. The vocabulary may grow with the data: it is written as
+    a table under the session's checkpoint folder, and the model holds its path."""
 
     model_class = FirstSeenModel
 
-    def __init__(self, column="value", order=("received_at", "record_id"), output="code", max_size=1000000):
-        super().__init__(column=column, order=list(order), output=output, max_size=max_size)
+    def __init__(self, column="value", order=("received_at", "record_id"), output="code"):
+        super().__init__(column=column, order=list(order), output=output)
 
     def fit_state(self, df, cfg):
-        vocab = first_seen_codes(df, F.col(cfg["column"]).cast("string"), cfg["order"])
-        n = vocab.count()
-        if n > cfg["max_size"]:
-            raise ValueError(f"{n} distinct values exceed {cfg['max_size']}")
-        items = [(r["value"], int(r["code"])) for r in vocab.collect()]
-        return {"vocab": items, "unseen_code": n}
+        path = scratch_path(df.sparkSession, "first-seen-codes")
+        first_seen_codes(df, F.col(cfg["column"]).cast("string"), cfg["order"]).write.parquet(path)
+        return {"table": path, "unseen_code": df.sparkSession.read.parquet(path).count()}
 
 
 def first_seen_codes(df: DataFrame, value, order: list[str]) -> DataFrame:

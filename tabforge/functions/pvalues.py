@@ -1,95 +1,61 @@
 """Tail probabilities for test statistics, as vectorised pandas UDFs.
 
-They run on aggregated result rows only (one row per tested feature).  The regularised
-incomplete gamma and beta functions use the classic series / continued-fraction expansions
-(Press et al., *Numerical Recipes*, ch. 6), with ``math.lgamma`` for the normalising constants.
+They run on aggregated result rows only (one row per tested feature). Degrees of freedom are whole
+numbers, so the chi-square tail is a finite sum; the beta integral is computed by quadrature.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-_EPS = 1e-15
-_FPMIN = 1e-300
-_ITMAX = 10000
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(200)
+#: Logarithm of the share of an integrand's peak below which it no longer counts.
+_NEGLIGIBLE = -45.0
 
 
 def gamma_q(a: float, x: float) -> float:
-    """Regularised upper incomplete gamma Q(a, x)."""
-    if x < 0 or a <= 0:
+    """Regularised upper incomplete gamma Q(a, x) for whole and half numbers ``a``.
+
+    Q(a + 1, x) = Q(a, x) + x^a e^-x / Gamma(a + 1), from Q(0, x) = 0 or Q(1/2, x) = erfc(sqrt x).
+    """
+    if x < 0 or a <= 0 or 2 * a != int(2 * a):
         return float("nan")
     if x == 0:
         return 1.0
-    if x < a + 1:
-        ap, s, d = a, 1.0 / a, 1.0 / a
-        for _ in range(_ITMAX):
-            ap += 1
-            d *= x / ap
-            s += d
-            if abs(d) < abs(s) * _EPS:
-                break
-        return max(0.0, 1.0 - s * math.exp(-x + a * math.log(x) - math.lgamma(a)))
-    b = x + 1 - a
-    c = 1 / _FPMIN
-    d = 1 / b
-    h = d
-    for i in range(1, _ITMAX):
-        an = -i * (i - a)
-        b += 2
-        d = an * d + b
-        d = _FPMIN if abs(d) < _FPMIN else d
-        c = b + an / c
-        c = _FPMIN if abs(c) < _FPMIN else c
-        d = 1 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
-
-
-def _beta_cf(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1, a - 1
-    c, d = 1.0, 1 - qab * x / qap
-    d = _FPMIN if abs(d) < _FPMIN else d
-    d = 1 / d
-    h = d
-    for m in range(1, _ITMAX):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1 + aa * d
-        d = _FPMIN if abs(d) < _FPMIN else d
-        c = 1 + aa / c
-        c = _FPMIN if abs(c) < _FPMIN else c
-        d = 1 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1 + aa * d
-        d = _FPMIN if abs(d) < _FPMIN else d
-        c = 1 + aa / c
-        c = _FPMIN if abs(c) < _FPMIN else c
-        d = 1 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1) < _EPS:
-            break
-    return h
+    first = a % 1
+    powers = first + np.arange(int(a))
+    log_gamma = math.lgamma(first + 1) + np.r_[0.0, np.cumsum(np.log(powers[1:]))] if len(powers) else powers
+    tail = math.erfc(math.sqrt(x)) if first else 0.0
+    return min(1.0, tail + float(np.exp(powers * math.log(x) - x - log_gamma).sum()))
 
 
 def beta_i(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta I_x(a, b)."""
+    """Regularised incomplete beta I_x(a, b) for a, b >= 1/2.
+
+    With t = sin(u)^2 the integral is that of 2 sin(u)^(2a-1) cos(u)^(2b-1), which is smooth. Above the
+    mean, the other tail is the smaller one: I_x(a, b) = 1 - I_(1-x)(b, a).
+    """
     if x <= 0:
         return 0.0
     if x >= 1:
         return 1.0
-    front = math.exp(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1) / (a + b + 2):
-        return front * _beta_cf(a, b, x) / a
-    return 1 - front * _beta_cf(b, a, 1 - x) / b
+    if x > a / (a + b):
+        return 1.0 - beta_i(b, a, 1.0 - x)
+    top = math.asin(math.sqrt(x))
+
+    def log_integrand(u):
+        return (2 * a - 1) * np.log(np.sin(u)) + (2 * b - 1) * np.log(np.cos(u))
+
+    peak = float(log_integrand(top))
+    low = math.asin(min(1.0, math.exp((peak + _NEGLIGIBLE) / (2 * a - 1)))) if a > 0.5 else 0.0
+    half = (top - low) / 2
+    area = half * float(_WEIGHTS @ np.exp(log_integrand(low + half * (_NODES + 1)) - peak))
+    return 2 * area * math.exp(peak + math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b))
 
 
 def chi2_sf(stat: float, dof: float) -> float:

@@ -35,8 +35,8 @@ def chi_square(df: DataFrame, features: dict[str, Column], label: str) -> DataFr
         F.count(F.lit(1)).over(per).alias("k"))
     n = F.col("c1") + F.col("c0")
     dof = F.col("k") - 1
-    e1 = F.col("r") * F.col("c1") / n
-    e0 = F.col("r") * F.col("c0") / n
+    e1 = F.col("r").cast("double") * F.col("c1") / n
+    e0 = F.col("r").cast("double") * F.col("c0") / n
 
     def term(o, e):
         d = F.abs(o - e)
@@ -88,7 +88,8 @@ def point_biserial(df: DataFrame, columns: Sequence[str], label: str) -> DataFra
     r = F.try_divide(F.col("cov"), F.col("sx") * F.col("sy"))
     r = F.when((F.col("sx") > 0) & (F.col("sy") > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
     out = long.select("column_name", "n", r.alias("r"))
-    tstat = F.col("r") * F.sqrt((F.col("n") - 2) / (F.lit(1.0) - F.col("r") * F.col("r")))
+    # The argument of a UDF is computed for every row, also where r is 1 or -1.
+    tstat = F.col("r") * F.sqrt(F.try_divide(F.col("n") - 2, F.lit(1.0) - F.col("r") * F.col("r")))
     p = F.when(F.col("r").isNull(), None).when(F.abs(F.col("r")) == 1, F.lit(0.0)) \
         .otherwise(t_pvalue(tstat, (F.col("n") - 2).cast("double")))
     return out.withColumn("p_value", p)
@@ -111,9 +112,10 @@ def mann_whitney(df: DataFrame, columns: Sequence[str], label: str, missing_as_z
         "t", F.col("c1") + F.col("c0"))
     ranked = weight_before(values, ["column_name"], "x", "t")
     mid = F.col("before") + (F.col("t") + 1) / 2.0
+    tied = F.col("t").cast("double")
     per = ranked.groupBy("column_name").agg(
         F.sum("c1").alias("n1"), F.sum("c0").alias("n0"), F.sum(F.col("c1") * mid).alias("r1"),
-        F.sum(F.col("t") * F.col("t") * F.col("t") - F.col("t")).cast("double").alias("ties"))
+        F.sum(tied * tied * tied - tied).alias("ties"))
     n1, n0 = F.col("n1").cast("double"), F.col("n0").cast("double")
     n = n1 + n0
     u1 = F.col("r1") - n1 * (n1 + 1) / 2

@@ -49,7 +49,7 @@ def main_chain(scale_first: bool = True, handle_unknown: str = "ignore", group_s
         TypeConverter(0.05, narrow=True, cabin="Cabin"),
         NameInitials("Name"),
         NumericImputer(NUMERIC, "median", missing="nonfinite"),
-        CategoricalImputer(["HomePlanet", "Destination", "CryoSleep", "VIP"]),
+        CategoricalImputer(["HomePlanet", "Destination", "CryoSleep", "VIP", "FirstNameInitial", "LastNameInitial"]),
     ]
     if scale_first:
         stages.append(scaler)

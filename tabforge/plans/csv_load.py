@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabforge.session import scratch_path
 from tabforge.sources.csv_lines import (MANIFEST_FIELDS, MANIFEST_HEADER, NUMBER_FIELDS, PLAIN_DECIMAL, quarantine,
                                         split_lines, typed_manifest_rows, validate_manifest_lines)
 
@@ -32,6 +33,12 @@ def load_and_quarantine(spark: SparkSession, base: str, typed_path: str, quarant
     return spark.read.parquet(typed_path), spark.read.parquet(quarantine_path)
 
 
+def stored_manifest_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Typed rows of the good lines, written beside a quarantine table of the bad ones to a fresh shared folder."""
+    folder = scratch_path(spark, "manifest-csv")
+    return load_and_quarantine(spark, base, f"{folder}/rows", f"{folder}/quarantine")[0]
+
+
 def csv_reject_summary(spark: SparkSession, base: str) -> DataFrame:
     """Header, good and bad line counts per landed file, and the share of bad data lines."""
     checked = validate_manifest_lines(read_lines(spark, base))

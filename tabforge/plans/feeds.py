@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabforge.functions.columns import utc_date
 from tabforge.operators.ranks import running_before
 from tabforge.plans.sql_common import CURRENT_MANIFEST_CTE, CURRENT_SCORING_CTE
+from tabforge.session import scratch_path
 from tabforge.sources.manifest import KEY, MANIFEST_COLUMNS, SCORE_COLUMNS, current_manifest, current_scoring, read_table
 
 
@@ -34,6 +35,11 @@ def save_current_manifest(spark: SparkSession, base: str, out_path: str) -> Data
     return spark.read.parquet(out_path)
 
 
+def stored_current_manifest(spark: SparkSession, base: str) -> DataFrame:
+    """The current labelled table, written keyed by PassengerId to a fresh shared folder."""
+    return save_current_manifest(spark, base, scratch_path(spark, "current-manifest"))
+
+
 def distinct_versions(df: DataFrame, columns: list[str]) -> DataFrame:
     """One row per record_id (copies are identical, so any copy will do)."""
     return df.select(*columns).dropDuplicates(["record_id"])

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Schema of the labelled manifest export (the scoring export lacks the label).
 MANIFEST_CSV_SCHEMA = ("PassengerId string, HomePlanet string, CryoSleep boolean, Cabin string, Destination string, "
@@ -15,9 +17,19 @@ def read_csv(spark: SparkSession, path: str, schema: str = MANIFEST_CSV_SCHEMA,
     """Header CSV files with an explicit schema (no inference pass); an empty field is NULL.
 
     ``True``/``False`` parse as booleans and ``0001_01`` stays text.  With ``bad_records``, lines
-    that do not fit the schema are set aside there instead of becoming partly-NULL rows.
+    that do not fit the schema are left out and written there as text: by field and, where the number
+    of fields is wrong, whole in column ``line``.
     """
-    reader = spark.read.option("header", True).option("escape", '"').schema(schema)
-    if bad_records:
-        reader = reader.option("mode", "DROPMALFORMED").option("badRecordsPath", bad_records)
-    return reader.csv(path)
+    reader = spark.read.option("header", True).option("escape", '"')
+    if not bad_records:
+        return reader.schema(schema).csv(path)
+    # Fields are read as text and cast here, so that a line is bad whatever columns a query selects.
+    kinds = StructType.fromDDL(schema)
+    raw = reader.schema(StructType([StructField(f.name, StringType()) for f in kinds] + [StructField("line", StringType())]))
+    rows = raw.option("columnNameOfCorruptRecord", "line").csv(path)
+    typed = {f.name: F.col(f"`{f.name}`").try_cast(f.dataType) for f in kinds}
+    bad = F.col("line").isNotNull()
+    for name, value in typed.items():
+        bad = bad | (F.col(f"`{name}`").isNotNull() & value.isNull())
+    rows.where(bad).write.parquet(bad_records)
+    return rows.where(~bad).select(*[value.alias(name) for name, value in typed.items()])

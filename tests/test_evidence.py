@@ -3,6 +3,7 @@ import math
 import pytest
 
 from tabforge.functions.pvalues import beta_i, chi2_sf, gamma_q, normal_upper_doubled, t_two_sided
+from tabforge.operators.hypothesis import chi_square, mann_whitney, point_biserial
 from tabforge.plans import evidence as ev
 from tests.oracle import assert_matches_sql
 
@@ -63,3 +64,29 @@ def test_mann_whitney_fixture(spark):
     r = mann_whitney(spark.createDataFrame(rows, "x double, y boolean"), ["x"], "y").first()
     assert r.u1 == pytest.approx(2.0)
     assert r.p_value == pytest.approx(0.353679, abs=1e-6)
+
+
+def test_beta_integral_matches_closed_forms():
+    for a in (0.5, 1.0, 3.0, 40.0, 900.0):
+        for x in (0.01, 0.4, 0.97, 0.9999):
+            assert beta_i(a, 1.0, x) == pytest.approx(x ** a, rel=1e-9, abs=1e-14)
+            assert beta_i(1.0, a, x) == pytest.approx(-math.expm1(a * math.log1p(-x)), rel=1e-9)
+    assert t_two_sided(40.0, 3) == pytest.approx(3.44e-5, rel=5e-3)
+
+
+def test_perfect_correlation_has_p_value_zero(spark):
+    rows = spark.createDataFrame([(i % 2 == 0, float(i % 2), float(1 - i % 2), 1.0) for i in range(20)], "y boolean, a double, b double, c double")
+    out = {r.column_name: (r.r, r.p_value) for r in point_biserial(rows, ["a", "b", "c"], "y").collect()}
+    assert out == {"a": (-1.0, 0.0), "b": (1.0, 0.0), "c": (None, None)}
+
+
+def test_millions_of_equal_values_do_not_overflow(spark):
+    rows = spark.range(4_500_000).selectExpr("id % 3 = 0 as y", "if(id % 1000 = 0, 1.0D, 0.0D) as x")
+    row = mann_whitney(rows, ["x"], "y").first()
+    assert row.n1 + row.n0 == 4_500_000 and 0 <= row.p_value <= 1
+
+
+def test_chi_square_of_a_split_feature(spark):
+    rows = spark.range(8).selectExpr("id % 2 = 0 as y", "cast(id % 4 as string) as v")
+    row = chi_square(rows, {"v": rows["v"]}, "y").first()
+    assert row.statistic == pytest.approx(8.0) and row.dof == 3

@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tabforge.plans import features as fe
+from tabforge.plans import tables
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -48,3 +50,10 @@ def test_pca_matches_numpy(spark, sf001):
         z = np.array([getattr(rows[r.PassengerId], c) for c in NUMERIC]) - mean
         assert r.pc1 == pytest.approx(float(z @ comps[0]), abs=1e-6)
         assert r.pc2 == pytest.approx(float(z @ comps[1]), abs=1e-6)
+
+
+def test_feature_tables_have_no_gaps(spark, sf0001):
+    table = tables.train_feature_tables(spark, sf0001)
+    features = [c for c in table.columns if c not in ("label", "Transported")]
+    gaps = table.select([F.count_if(F.col(c).isNull()).alias(c) for c in features]).first().asDict()
+    assert not {c: n for c, n in gaps.items() if n}

@@ -80,3 +80,14 @@ def test_read_csv_with_schema(spark, tmp_path):
     rows = read_csv(spark, str(p)).orderBy("PassengerId").collect()
     assert rows[0].PassengerId == "0001_01" and rows[0].Name == 'Doe, "Jo"' and rows[0].CryoSleep is False
     assert rows[1].HomePlanet is None and rows[1].Age is None and rows[1].Transported is True
+
+
+def test_read_csv_sets_bad_lines_aside(spark, tmp_path):
+    from tabforge.sources.csv_files import read_csv
+    # Made-up file contents for the test; the second line's age is deliberately no number.
+    source = tmp_path / "m.csv"
+    source.write_text("id,age,name\n1,20.5,a\n2,twenty,b\n3,,c\n4,1.0\n")
+    rows = read_csv(spark, str(source), "id string, age double, name string", str(tmp_path / "bad"))
+    assert sorted(r.id for r in rows.select("id").collect()) == ["1", "3"]
+    bad = {(r.id, r.age, r.line) for r in spark.read.parquet(str(tmp_path / "bad")).collect()}
+    assert bad == {("2", "twenty", None), ("4", "1.0", "4,1.0")}
