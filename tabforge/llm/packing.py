@@ -145,7 +145,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int = 2, window: int = WI
         # A partition's windows are numbered from its own range, the same when a lost task runs again.
         for row in pack_stream(stream, vocabulary.ends_sentence, TaskContext.get().partitionId() << 40, window):
             rows.append(row)
-            if len(rows) == 5_000:
+            if len(rows) == 1_000:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
                 rows = []
         if rows:

@@ -24,7 +24,7 @@ BYTE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 #: The split of the lower-case vocabulary with word ends.
 WORD_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
 #: Strings whose ids a process keeps at hand, at some 200 bytes each.
-REMEMBERED = 600_000
+REMEMBERED = 250_000
 
 
 def pack_ids(ids: list[int]) -> bytes:
