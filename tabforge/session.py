@@ -34,8 +34,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     On a cluster this is ``spark.checkpoint.dir``, which must name storage every executor can
-    reach.  Only when the session has none (a laptop or a test) is a fresh private folder made
-    and registered.
+    reach.  When the session has none, a local session gets a fresh private folder and any other
+    one a folder in the warehouse, which its executors share.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
@@ -44,10 +44,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     if conf_dir:
         spark.sparkContext.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
-    local = tempfile.mkdtemp(prefix="tabforge-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    if spark.sparkContext.master.split("[")[0] == "local":
+        root = tempfile.mkdtemp(prefix="tabforge-ckpt-")
+    else:
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_tabforge_scratch"
+    spark.conf.set("spark.checkpoint.dir", root)
+    spark.sparkContext.setCheckpointDir(root)
+    return root
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
