@@ -7,7 +7,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tabforge.llm import byte_pairs, line_chunks, masked_model, packing, quality, sharding, shingle_join, toxicity
 from tabforge.llm.vocabularies import byte_vocabulary, word_vocabulary
