@@ -64,8 +64,9 @@ def _samples(texts, features: Features, s: Settings) -> Iterator[tuple[np.ndarra
         cuts = np.searchsorted(doc, np.arange(end - first + 1)).tolist()
         for a, b in zip(cuts[:-1], cuts[1:]):
             own, count = np.unique(slot[a:b], return_counts=True)
-            value = np.ones(len(own)) if s.presence else count * (SHARE_SCALE / max(1, b - a))
-            yield np.r_[0, own], np.r_[1.0, value]
+            own = np.r_[0, own].astype(np.int32)
+            # A shard's samples are held through all epochs: where every value is 1, it is stored once.
+            yield own, np.broadcast_to(1.0, len(own)) if s.presence else np.r_[1.0, count * (SHARE_SCALE / max(1, b - a))].astype(np.float32)
 
 
 def fit_shard(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, s: Settings) -> tuple[np.ndarray, np.ndarray]:
@@ -77,7 +78,7 @@ def fit_shard(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, s:
 
     for epoch in range(s.epochs):
         for i in np.random.default_rng(epoch).permutation(len(rows)):
-            slot, value = rows[i]
+            slot, value = rows[i][0].astype(np.intp), rows[i][1].astype(float)
             zi, ni = z[slot], n[slot]
             w = weights(zi, ni)
             g = (_sigmoid(w @ value) - labels[i]) * value
@@ -101,13 +102,15 @@ def fit(docs: DataFrame, labels: DataFrame, features: Features, s: Settings) ->
     shards = max(1, round(known * share / s.shard_rows))
     picked = labels.where(F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1_000_000)) < int(share * 1_000_000))
     # About max_labelled rows of 16 bytes, however large the corpus is: safe to broadcast.
-    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").repartition(shards, "doc_id")
+    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").repartition(shards, "doc_id").sortWithinPartitions("doc_id", "text")
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = [b for b in batches if b.num_rows]
-        if shard:
-            t = pa.Table.from_batches(shard).sort_by([("doc_id", "ascending"), ("text", "ascending")])
-            w, n = fit_shard(list(_samples(t["text"], features, s)), t["label"].to_numpy(), s)
+        samples, known = [], []
+        for batch in batches:  # texts go as soon as their features are taken
+            samples.extend(_samples(batch["text"], features, s))
+            known.extend(batch["label"].to_pylist())
+        if samples:
+            w, n = fit_shard(samples, np.array(known), s)
             used = np.flatnonzero(n)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(used.astype(np.int32)), pa.array(n[used]), pa.array(n[used] * w[used])], ["slot", "n", "nw"])

@@ -1,4 +1,4 @@
-"""Word splitting and hashing of whole Arrow text columns with numpy, a few megabytes at a time.
+"""Word splitting and hashing of whole Arrow text columns with numpy, a megabyte at a time.
 
 A word's hash is a polynomial over its bytes modulo 2**64, read off one running sum over the
 text, so the cost per byte is a handful of vector operations and no Python object is made per word.
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
