@@ -1,96 +1,123 @@
 """Removal of passages that repeat across documents, found as chunks of lines.
 
-A document is cut into chunks of lines where its content says so: a chunk ends when a rolling hash
-over the last line hashes hits a fixed pattern. Lines added or removed elsewhere do not move the other
-boundaries, so a shared passage falls into the same chunks wherever it stands. A chunk that occurs
-more than once stays at its first place, by doc_id and position, and goes everywhere else once its
-bytes are found equal to those kept.
+At every line starts a chunk, the fewest whole lines from there that have enough words, and at every
+line ends one. Whatever stands around a shared passage, all chunks within it are shared, and together
+they are the whole passage. Paragraphs are chunks of their own, so that a short line that customarily
+follows one stays; short lines between two shared paragraphs go with them. A rolling hash gives each chunk's key, so overlapping chunks cost no more
+than separate ones. A chunk that occurs more than once stays at its first place, by doc_id and
+position. Neighbouring chunks with the same first document are joined, and go once their bytes are
+found equal to those kept.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-#: Line hashes in the rolling window, and the mean number of lines between boundaries.
-ROLLED_LINES, MEAN_LINES = 2, 4
-#: A line of this many words is a paragraph, and a chunk of its own.
-PARAGRAPH_WORDS = 25
-#: Chunks with fewer words are left alone: short lines repeat by chance or by custom.
+from tabforge.llm.hashing import SPACE, mix, span_hash, split_runs, text_slices
+from tabforge.session import checkpoint_root
+
+#: Passages with fewer words are left alone: short lines repeat by chance or by custom.
 MIN_WORDS = 20
-_BASE, _MASK = 1_000_003, (1 << 32) - 1
-_DROP = pow(_BASE, ROLLED_LINES, 1 << 32)
-
-
-def chunks(text: str) -> list[str]:
-    """The chunks of a text, which together are the text."""
-    out: list[str] = []
-    held: list[str] = []
-    window, rolled = [0] * ROLLED_LINES, 0
-    lines = text.split("\n")
-    for i, line in enumerate(lines):
-        whole = line + "\n" if i < len(lines) - 1 else line
-        value = zlib.crc32(line.encode())
-        rolled = (rolled * _BASE + value - window[i % ROLLED_LINES] * _DROP) & _MASK
-        window[i % ROLLED_LINES] = value
-        if line.count(" ") >= PARAGRAPH_WORDS - 1:
-            if held:
-                out.append("".join(held))
-                held = []
-            out.append(whole)
-            continue
-        held.append(whole)
-        if (rolled >> 8) % MEAN_LINES == 0:
-            out.append("".join(held))
-            held = []
-    if held:
-        out.append("".join(held))
-    return [c for c in out if c]
+#: A line of this many words is a paragraph.
+PARAGRAPH_WORDS = 25
+
+
+def chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, first and last byte (exclusive) of each chunk, in reading order."""
+    doc, start, end = split_runs((~SPACE[data]).view(np.uint8), offsets)
+    if not len(doc):
+        return doc, start, end
+    line = np.cumsum(data == ord("\n"))[start]
+    first = np.flatnonzero(np.r_[True, (line[1:] != line[:-1]) | (doc[1:] != doc[:-1])])
+    n, before = len(first), np.r_[first, len(doc)]  # lines with words, and the words before each
+    a = np.r_[np.arange(n), np.searchsorted(before, before[1:] - MIN_WORDS, "right") - 1]
+    b = np.r_[np.searchsorted(before, first + MIN_WORDS), np.arange(1, n + 1)]
+    inside = (a >= 0) & (b <= n)
+    a, b = a[inside], b[inside]
+    paragraph = np.diff(before) >= PARAGRAPH_WORDS
+    so_far = np.r_[0, np.cumsum(paragraph)]
+    single = (so_far[a] == so_far[b]) | (b - a == 1)
+    # From one paragraph to the next, if the lines between are too few for a chunk.
+    at = np.flatnonzero(paragraph)
+    near = (np.diff(at) > 1) & (before[at[1:]] - before[at[:-1] + 1] < MIN_WORDS)
+    a, b = np.r_[a[single], at[:-1][near]], np.r_[b[single], at[1:][near] + 1]
+    same = doc[before[a]] == doc[before[b] - 1]
+    a, b = np.divmod(np.unique(a[same] * (n + 1) + b[same]), n + 1)
+    return doc[before[a]], start[before[a]], end[before[b] - 1]
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids, versions = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+        for row, _, data, offsets in text_slices(batch.column(2)):
+            doc, start, end = chunks(data, offsets)
+            key = span_hash(data, start, end)
+            # A chunk that overlaps its own first place, as in a run of equal lines, is no second one.
+            _, first, own = np.unique(mix(key + mix(doc)), return_index=True, return_inverse=True)
+            first = first[own]
+            apart = (first == np.arange(len(doc))) | (start >= end[first])
+            doc, start, end, key = doc[apart], start[apart], end[apart], key[apart]
+            columns = [ids[row + doc], versions[row + doc], start - offsets[doc], end - start, key.view(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "version", "start", "size", "chunk"])
+
+
+def _join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Overlapping chunks of a document that also overlap in the document kept, as one span."""
+    names = ["doc_id", "version", "start", "size", "first_doc", "first_version", "first_start"]
     for batch in batches:
         rows = []
-        for doc_id, version, text in zip(*(c.to_pylist() for c in batch.columns)):
-            start = 0
-            for chunk in chunks(text):
-                if len(chunk.split(None, MIN_WORDS)) >= MIN_WORDS:
-                    body = chunk.strip().encode()
-                    rows.append((doc_id, version, start, len(chunk), zlib.crc32(body) << 31 ^ zlib.adler32(body[::-1])))
-                start += len(chunk)
-        columns = list(zip(*rows)) or [()] * 5
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "version", "start", "size", "chunk"])
+        for doc_id, version, found in zip(*(c.to_pylist() for c in batch.columns)):
+            last, end = None, 0
+            for first_doc, first_version, shift, start, size in sorted(tuple(f.values()) for f in found):
+                if last == (first_doc, first_version, shift) and start <= end:
+                    end = max(end, start + size)
+                    rows[-1][3] = end - rows[-1][2]
+                else:
+                    last, end = (first_doc, first_version, shift), start + size
+                    rows.append([doc_id, version, start, size, first_doc, first_version, start + shift])
+        columns = list(zip(*rows)) or [()] * len(names)
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
 
 def _without(text: str, spans: list[dict]) -> str:
-    kept, at = [], 0
+    """``text`` without the lines that the spans (in bytes) cover."""
+    data, kept, at = text.encode(), [], 0
     for span in sorted(spans, key=lambda s: s["start"]):
-        kept.append(text[at:span["start"]])
-        at = span["start"] + span["size"]
-    return "".join([*kept, text[at:]])
+        start, end = span["start"], span["start"] + span["size"]
+        kept.append(data[at:data.rfind(b"\n", 0, start) + 1])
+        at = max(at, data.find(b"\n", end) + 1 or len(data))
+    return b"".join([*kept, data[at:]]).decode()
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Spans (start, size in characters) of ``docs`` (doc_id, version, text) that repeat an earlier one."""
+    """Spans (start, size in bytes) of ``docs`` (doc_id, version, text) that repeat an earlier one."""
+    checkpoint_root(docs.sparkSession)
     found = docs.mapInArrow(_cut, "doc_id long, version long, start long, size long, chunk long")
     place = F.struct("doc_id", "version", "start")
     first = found.groupBy("chunk").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    marks = (found.join(first, "chunk").groupBy("doc_id", "version")
-             .agg(F.collect_set(F.struct("start", "size", "chunk", (place == F.col("first")).alias("kept"))).alias("marks")))
-    texts = (docs.join(marks, ["doc_id", "version"]).select("doc_id", "version", "text", F.explode("marks").alias("m"))
-             .select("doc_id", "version", "m.*", F.expr("trim(BOTH ' \n\r\t' FROM substring(text, m.start + 1, m.size))").alias("body")))
-    kept = texts.where("kept").groupBy("chunk").agg(F.min("body").alias("kept_body"))
-    return texts.where("not kept").join(kept, "chunk").where("body = kept_body").select("doc_id", "version", "start", "size")
+    again = F.struct(F.col("first.doc_id").alias("first_doc"), F.col("first.version").alias("first_version"),
+                     (F.col("first.start") - F.col("start")).alias("shift"), "start", "size")
+    spans = (found.join(first, "chunk").where(place != F.col("first")).groupBy("doc_id", "version").agg(F.collect_list(again).alias("found"))
+             .mapInArrow(_join_neighbours, "doc_id long, version long, start long, size long, first_doc long, first_version long, first_start long").checkpoint())
+    source = ["first_doc", "first_version", "first_start", "size"]
+    kept = spans.select(*source).distinct().select(F.col("first_doc").alias("doc_id"), F.col("first_version").alias("version"), F.col("first_start").alias("start"), *source, F.lit(True).alias("kept"))
+    marks = (spans.select("doc_id", "version", "start", *source, F.lit(False).alias("kept")).union(kept)
+             .groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", *source, "kept")).alias("marks")))
+    texts = (docs.join(marks, ["doc_id", "version"]).select("doc_id", "version", F.col("text").cast("binary").alias("data"), F.explode("marks").alias("m"))
+             .select("doc_id", "version", "m.*", F.expr("substring(data, int(m.start + 1), int(m.size))").alias("body")))
+    kept = texts.where("kept").select(*source, F.col("body").alias("kept_body")).dropDuplicates(source)
+    return texts.where("not kept").join(kept, source).where("body = kept_body").select("doc_id", "version", "start", "size")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` without repeated chunks in ``text``, and with ``removed_chars``, the characters taken out.
+    """``docs`` without repeated passages in ``text``, and with ``removed_chars``, the characters taken out.
 
-    The first place of a chunk is the one with the smallest doc_id, then the earliest. Repeated rows of
+    The first place of a passage is the one with the smallest doc_id, then the earliest. Repeated rows of
     one doc_id and text are one document. Null and empty texts, and rows without doc_id, stay as they
     are. Other columns pass through, except an existing ``removed_chars``.
     """

@@ -140,10 +140,28 @@ def test_repeated_passages_go_and_the_first_stays(spark):
     assert out[11]["removed_chars"] == len(passage) and out[0]["score"] == "own"
 
 
+def test_passages_of_short_lines_go_whole(spark):
+    passage = "\n".join(" ".join(prose(i, 10)) for i in range(6))
+    around = [["\n".join(" ".join(prose(1000 + 50 * i + 10 * side + k, 7)) for k in range(4)) for side in (0, 1)] for i in range(40)]
+    rows = [(i, f"{before}\n{passage}\n{after}") for i, (before, after) in enumerate(around)]
+    rows += [(50, "\n".join(["la la la la"] * 40)), (51, f"é\r\n\n {passage} \n\nü")]
+    article = "\n".join([" ".join(prose(70, 40)), "A heading", " ".join(prose(71, 40))])
+    rows += [(60, article), (61, f"own\n{article}\nown")]
+    out = {r["doc_id"]: r["text"] for r in line_chunks.remove_repeats(table(spark, rows)).toArrow().to_pylist()}
+    assert out[0] == rows[0][1] and out[60] == article and out[61] == "own\nown"
+    assert [out[i] for i in range(1, 40)] == [f"{before}\n{after}" for before, after in around[1:]]
+    assert out[50] == "\n".join(["la la la la"] * 5) + "\n" and out[51] == "é\r\n\n\nü"
+
+
 def test_chunks_survive_a_shift():
+    def chunks(lines):
+        data = "\n".join(lines).encode()
+        _, start, end = line_chunks.chunks(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
+        return [data[a:b].decode() for a, b in zip(start, end)]
+
     lines = [" ".join(prose(i, 8)) for i in range(200)]
-    before, after = line_chunks.chunks("\n".join(lines)), line_chunks.chunks("\n".join(["new line", *lines]))
-    assert "".join(before) == "\n".join(lines) and len(set(before) - set(after)) <= 2
+    before, after = chunks(lines), chunks(["new line", *lines])
+    assert {line for c in before for line in c.split("\n")} == set(lines) and not set(before) - set(after)
 
 
 def test_shards_fit_and_partition_the_rows(spark):
