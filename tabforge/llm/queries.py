@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tabforge.llm import (byte_pairs, collision_search, line_chunks, masked_model, packing, quality, quantised_vectors,
                           sharding, shingle_join, toxicity)
+from tabforge.session import scratch_path
 
 
 def read(spark: SparkSession, base: str, table: str) -> DataFrame:
@@ -84,8 +85,11 @@ def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, base: str) -> DataFrame:
-    """The shard of every document, for shards of at most 16 MB of text."""
-    return sharding.assign_shards(read(spark, base, "documents").select("doc_id", "text"), 16 << 20).drop("text")
+    """Write all documents in shards of at most 16 MB of text, and name the shard that holds each."""
+    docs = read(spark, base, "documents").select("doc_id", "text")
+    path = scratch_path(spark, "shards")
+    sharding.write_shards(docs, path, 16 << 20)
+    return sharding.read_shards(spark, path, docs.schema).drop("text")
 
 
 def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:

@@ -8,7 +8,8 @@ once, and a row's shard is its shortest prefix that fits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tabforge.session import checkpoint_root
 
@@ -74,3 +75,11 @@ def assign_shards(rows: DataFrame, limit: int = SHARD_BYTES, key: str = "doc_id"
 def write_shards(rows: DataFrame, path: str, limit: int = SHARD_BYTES) -> None:
     """Write each shard of ``rows`` as a folder of its own under ``path``, by one task."""
     assign_shards(rows, limit).drop("shard_bytes").repartition("shard").write.partitionBy("shard").parquet(path)
+
+
+def read_shards(spark: SparkSession, path: str, schema: StructType, text: str = "text") -> DataFrame:
+    """The rows that ``write_shards`` put under ``path``, of the given ``schema``, with ``shard`` and ``shard_bytes``."""
+    # Named as a string, or else "010" would be read as the number 10; the shard "" is stored as null.
+    rows = spark.read.schema(StructType([*schema.fields, StructField("shard", StringType())])).parquet(path).fillna("", "shard")
+    sizes = rows.groupBy("shard").agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)).cast("long")).alias("shard_bytes"))
+    return rows.join(sizes, "shard").select(*schema.names, "shard", "shard_bytes")

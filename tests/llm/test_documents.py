@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tabforge.llm import byte_pairs, line_chunks, masked_model, packing, quality, sharding, shingle_join, toxicity
+from tabforge.llm import byte_pairs, line_chunks, masked_model, packing, quality, queries, sharding, shingle_join, toxicity
 from tabforge.llm.vocabularies import byte_vocabulary, word_vocabulary
 
 SCHEMA = "doc_id long, text string, ids string, score string"
@@ -179,6 +179,23 @@ def test_shards_fit_and_partition_the_rows(spark):
     assert {r["shard"] for r in sharding.assign_shards(table(spark, rows[:5]), 2000).collect()} == {""}
 
 
+def test_written_shards_hold_every_row(spark, tmp_path):
+    rows = table(spark, [(i, "x" * (i % 97)) for i in range(3000)] + [(5000, "y" * 4000), (None, None), (7, "x" * 7)])
+    for limit in (2000, 1 << 20):
+        path = str(tmp_path / str(limit))
+        sharding.write_shards(rows, path, limit)
+        out = sharding.read_shards(spark, path, rows.schema)
+        assert Counter(out.collect()) == Counter(sharding.assign_shards(rows, limit).collect())
+
+
+def test_document_shards_are_written(spark, tmp_path):
+    table(spark, [(i, "x" * 40_000) for i in range(900)]).write.parquet(str(tmp_path / "documents.parquet"))
+    out = queries.document_shards(spark, str(tmp_path))
+    assert out.columns == ["doc_id", "shard", "shard_bytes"] and out.count() == 900
+    folders = {os.path.basename(os.path.dirname(f)) for f in out.inputFiles()}
+    assert folders == {f"shard={r['shard']}" for r in out.collect()} and len(folders) > 2
+
+
 @pytest.mark.parametrize("model, column, mark", [(toxicity, "toxic", "dolt"), (quality, "quality", "*** ### ***")])
 def test_classifiers_tell_held_out_texts_apart(spark, model, column, mark):
     def text(i):
