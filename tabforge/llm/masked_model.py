@@ -6,7 +6,9 @@ results are averaged by the number of words behind them. A document's score is t
 log-probabilities of all its words, each predicted from the words around it.
 
 Words are ids: frequent words have their own, rarer ones share ids by hash. The output goes in two
-steps, a group of ids and then an id within it, so that a prediction costs two short softmaxes.
+steps, a group of ids and then an id within it, so that a prediction costs two short softmaxes. A rare
+word's probability is that of its id times the word's share of all occurrences of the id, from the
+counts of all words of the corpus.
 """
 
 from __future__ import annotations
@@ -20,7 +22,8 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tabforge.llm.grouping import by_key
-from tabforge.llm.hashing import mix, text_slices, words
+from tabforge.llm.hashing import Words, mix, text_slices, words
+from tabforge.session import checkpoint_root
 
 NEIGHBOURS = (-2, -1, 1, 2)
 SLICES = 16
@@ -29,7 +32,8 @@ SLICES = 16
 @dataclass(frozen=True)
 class Settings:
     """``groups`` squared is the number of ids, of which ``shared`` stand for rare words by hash.
-    In each of ``rounds`` passes, one word in ``mask_every`` is masked and learnt from."""
+    In each of ``rounds`` passes, one word in ``mask_every`` is masked and learnt from. Each task holds
+    the counts of up to ``held`` words; those of the others are joined to the texts."""
 
     groups: int = 64
     shared: int = 1_024
@@ -38,6 +42,20 @@ class Settings:
     mask_every: int = 14
     batch: int = 2_048
     rate: float = 0.5
+    held: int = 1 << 20
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The words of a corpus. ``frequent`` have ids of their own, most frequent first. ``held``, in order
+    of hash, are these and the next most frequent, with the logs of their counts; ``rest`` (word, n) are
+    all others that occur more than once. ``behind_log`` is the log of the occurrences behind each shared id."""
+
+    frequent: np.ndarray
+    held: np.ndarray
+    held_log: np.ndarray
+    behind_log: np.ndarray
+    rest: DataFrame | None
 
 
 class Model:
@@ -126,31 +144,55 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def frequent_words(docs: DataFrame, s: Settings = Settings()) -> np.ndarray:
-    """Hashes of the most frequent words, as many as there are ids of their own, most frequent first."""
-    top = count_words(docs).orderBy(F.desc("n"), "word").limit(s.groups ** 2 - s.shared).toArrow()
-    return top["word"].to_numpy().view(np.uint64)
-
-
-def _positions(data: np.ndarray, offsets: np.ndarray, known: np.ndarray, ranks: np.ndarray, s: Settings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, id and surrounding ids of each word; past a text's ends stands an id of its own."""
+def read_vocabulary(docs: DataFrame, s: Settings = Settings()) -> Vocabulary:
+    """The vocabulary of all texts of ``docs``."""
+    checkpoint_root(docs.sparkSession)
+    counts = count_words(docs).checkpoint()
+    top = counts.orderBy(F.desc("n"), "word").limit(s.groups ** 2 - s.shared).toArrow()
+    frequent = top["word"].to_numpy().view(np.uint64)
+    # Hashes are unsigned, and Spark's longs are not.
+    shared_id = (F.pmod("word", F.lit(s.shared)) + F.when(F.col("word") < 0, (1 << 64) % s.shared).otherwise(0)) % s.shared
+    totals = counts.groupBy(shared_id.alias("id")).agg(F.sum("n").alias("n")).toArrow()
+    behind = np.zeros(s.shared, np.int64)
+    behind[totals["id"].to_numpy()] = totals["n"].to_numpy()
+    np.subtract.at(behind, (frequent % np.uint64(s.shared)).astype(np.int64), top["n"].to_numpy())
+    sizes = counts.groupBy("n").agg(F.count("*").alias("words")).toArrow().sort_by([("n", "descending")])
+    fitting = sizes["n"].to_numpy()[np.cumsum(sizes["words"].to_numpy()) <= s.held]
+    least = int(fitting[-1]) if len(fitting) else np.iinfo(np.int64).max
+    more = counts.where((F.col("n") >= least) & (F.col("n") > 1)).toArrow()
+    held, at = np.unique(np.r_[frequent, more["word"].to_numpy().view(np.uint64)], return_index=True)
+    held_log = np.log(np.r_[top["n"].to_numpy(), more["n"].to_numpy()][at]).astype(np.float32)
+    rest = counts.where((F.col("n") < least) & (F.col("n") > 1)) if least > 2 else None
+    return Vocabulary(frequent, held, held_log, np.log(np.maximum(behind, 1)), rest)
+
+
+def _find(values: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each value in a sorted array, and whether it is there."""
+    if not len(among):
+        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
+    at = np.minimum(np.searchsorted(among, values), len(among) - 1)
+    return at, among[at] == values
+
+
+def _positions(data: np.ndarray, offsets: np.ndarray, known: np.ndarray, ranks: np.ndarray, s: Settings) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The words, with the id and the surrounding ids of each; past a text's ends stands an id of its own."""
     w = words(data, offsets)
     ids = (w.hash % np.uint64(s.shared)).astype(np.int64) + s.groups ** 2 - s.shared
-    if len(known):
-        at = np.minimum(np.searchsorted(known, w.hash), len(known) - 1)
-        ids = np.where(known[at] == w.hash, ranks[at], ids)
+    at, there = _find(w.hash, known)
+    ids[there] = ranks[at[there]]
     around = np.full((len(ids), len(NEIGHBOURS)), s.groups ** 2)
     for k, gap in enumerate(NEIGHBOURS):
         here, there = (slice(-gap, None), slice(None, gap)) if gap < 0 else (slice(None, -gap), slice(gap, None))
         same = w.doc[here] == w.doc[there]
         around[here, k] = np.where(same, ids[there], s.groups ** 2)
-    return w.doc, ids, around
+    return w, ids, around
 
 
-def fit(docs: DataFrame, s: Settings = Settings()) -> tuple[np.ndarray, np.ndarray]:
-    """The frequent words and the model's parameters, learnt from all texts of ``docs``."""
+def fit(docs: DataFrame, s: Settings = Settings()) -> tuple[Vocabulary, np.ndarray]:
+    """The vocabulary and the model's parameters, learnt from all texts of ``docs``."""
     context = docs.sparkSession.sparkContext
-    frequent = frequent_words(docs, s)
+    vocabulary = read_vocabulary(docs, s)
+    frequent = vocabulary.frequent
     order = np.argsort(frequent)
     flat = Model(s).flat
     for number in range(s.rounds):
@@ -185,29 +227,55 @@ def fit(docs: DataFrame, s: Settings = Settings()) -> tuple[np.ndarray, np.ndarr
                  .mapInArrow(average, "slice int, data binary").toArrow().sort_by("slice"))
         if len(parts):
             flat = np.frombuffer(b"".join(parts["data"].to_pylist()), np.float32)
-    return frequent, flat
+    return vocabulary, flat
+
 
+def _rest_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """For each text, by its hash ``_text``, the sum ``_rest`` of the log counts of its words in ``vocabulary.rest``."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary.held)
 
-def score(docs: DataFrame, frequent: np.ndarray, flat: np.ndarray, s: Settings = Settings()) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(0).to_numpy()
+            for first, _, data, offsets in text_slices(batch.column(1)):
+                w = words(data, offsets)
+                other = np.flatnonzero(~_find(w.hash, shared.value)[1])
+                doc, word = w.doc[other], w.hash[other]
+                _, at, times = np.unique(mix(word + mix(doc)), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys[first + doc[at]]), pa.array(word[at].view(np.int64)), pa.array(times)], ["_text", "word", "times"])
+
+    found = docs.select(F.xxhash64("text").alias("_text"), "text").mapInArrow(run, "_text long, word long, times long")
+    # Equal texts give equal rows, which count once.
+    found = found.join(vocabulary.rest, "word").groupBy("_text", "word").agg(F.max(F.col("times") * F.log("n")).alias("part"))
+    return found.groupBy("_text").agg(F.sum("part").alias("_rest"))
+
+
+def score(docs: DataFrame, vocabulary: Vocabulary, flat: np.ndarray, s: Settings = Settings()) -> DataFrame:
     """``docs`` with ``n_words``, ``log_likelihood`` (sum over all words) and ``per_word`` (its mean).
 
+    A word that the vocabulary lacks counts as one that occurs once in the corpus.
     A text without words, null included, has 0 words, likelihood 0 and no mean. Rows are scored one by
     one: repeated rows get equal scores, and other columns pass through, except existing ones of
     these names.
     """
     docs = docs.drop("n_words", "log_likelihood", "per_word")
-    order = np.argsort(frequent)
-    shared = docs.sparkSession.sparkContext.broadcast((frequent[order], order, flat))
+    order, own = np.argsort(vocabulary.frequent), s.groups ** 2 - s.shared
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary.frequent[order], order, flat, vocabulary.held, vocabulary.held_log, vocabulary.behind_log))
     at, names = docs.columns.index("text"), [*docs.columns, "n_words", "log_likelihood", "per_word"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, ranks, values = shared.value
+        known, ranks, values, held, held_log, behind_log = shared.value
         model = Model(s, values)
         for batch in batches:
             n, total = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
             for first, end, data, offsets in text_slices(batch.column(at)):
-                doc, ids, around = _positions(data, offsets, known, ranks, s)
+                w, ids, around = _positions(data, offsets, known, ranks, s)
+                doc, rare = w.doc, np.flatnonzero(ids >= own)
                 n[first:end] = np.bincount(doc, minlength=end - first)
+                place, there = _find(w.hash[rare], held)
+                share = -behind_log[ids[rare] - own]
+                share[there] += held_log[place[there]]
+                total[first:end] += np.bincount(doc[rare], share, end - first)
                 for a in range(0, len(ids), 16_384):
                     part = slice(a, a + 16_384)
                     total[first:end] += np.bincount(doc[part], model.log_probability(around[part], ids[part]), end - first)
@@ -215,4 +283,9 @@ def score(docs: DataFrame, frequent: np.ndarray, flat: np.ndarray, s: Settings =
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(n), pa.array(total), mean], names=names)
 
     added = [StructField("n_words", LongType()), StructField("log_likelihood", DoubleType()), StructField("per_word", DoubleType())]
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, *added]))
+    scored = docs.mapInArrow(run, StructType([*docs.schema.fields, *added]))
+    if vocabulary.rest is None:
+        return scored
+    whole = F.col("log_likelihood") + F.coalesce("_rest", F.lit(0.0))
+    return (scored.withColumn("_text", F.xxhash64("text")).join(_rest_counts(docs, vocabulary), "_text", "left")
+            .withColumns({"log_likelihood": whole, "per_word": F.when(F.col("n_words") > 0, whole / F.col("n_words"))}).select(*names))

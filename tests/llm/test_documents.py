@@ -223,3 +223,19 @@ def test_masked_model_is_a_distribution_and_learns_order(spark):
     out = {r["doc_id"]: r for r in masked_model.score(table(spark, [(1, " ".join([cycle] * 30)), (2, shuffled), (3, None)]), frequent, flat, s).collect()}
     assert out[1]["per_word"] > out[2]["per_word"] + 0.5
     assert out[1]["log_likelihood"] == pytest.approx(360 * out[1]["per_word"]) and (out[3]["n_words"], out[3]["per_word"]) == (0, None)
+
+
+@pytest.mark.parametrize("held", [0, 70, 1 << 20])
+def test_rare_words_that_share_an_id_are_told_apart_by_their_counts(spark, held):
+    s = masked_model.Settings(groups=8, shared=1, hidden=8, rounds=1, batch=64, held=held)
+    common = [f"common{i}" for i in range(63)]
+    rare = {f"rare{i}": 2 + i for i in range(20)} | {"single": 1}
+    docs = table(spark, [*((i, " ".join(common)) for i in range(60)), *((100 + i, " ".join([w] * n)) for i, (w, n) in enumerate(rare.items()))])
+    vocabulary, flat = masked_model.fit(docs, s)
+    asked = [*rare, "unseen"]
+    texts = [(i, f"common1 common2 {w} common3 common4") for i, w in enumerate(asked)]
+    out = {r["doc_id"]: r for r in masked_model.score(table(spark, texts + texts[:3] + [(99, None)]), vocabulary, flat, s).collect()}
+    for i, word in enumerate(asked):
+        assert out[i]["log_likelihood"] - out[20]["log_likelihood"] == pytest.approx(np.log(rare.get(word, 1)), abs=1e-3)
+        assert out[i]["per_word"] == pytest.approx(out[i]["log_likelihood"] / 5)
+    assert (out[99]["n_words"], out[99]["log_likelihood"], out[99]["per_word"]) == (0, 0, None)
