@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tabforge.llm import (byte_pairs, collision_search, line_chunks, masked_model, packing, quality, quantised_vectors,
+from tabforge.llm import (byte_pairs, collision_search, line_chunks, masked_model, merkle, packing, quality, quantised_vectors,
                           sharding, shingle_join, toxicity)
 from tabforge.session import scratch_path
 
@@ -96,3 +96,20 @@ def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
     """How well a masked language model of the whole corpus predicts each document."""
     docs = read(spark, base, "documents").select("doc_id", "text")
     return masked_model.score(docs, *masked_model.fit(docs)).drop("text")
+
+
+def verified_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Check every document against a manifest of the corpus, after a third of the texts lost their capitals.
+
+    The manifest holds a tree per language. ``verified`` tells whether the document, as it is now, still
+    leads to the root; texts without capitals are not changed by the loss.
+    """
+    docs = read(spark, base, "documents")
+    digest = lambda text: merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    rows = docs.select("doc_id", "lang", digest(F.col("text")).alias("leaf"), F.when(_remainder(3) == 0, digest(merkle.lower_ascii(F.col("text")))).alias("now"))
+    manifest = merkle.build(rows, "lang", "leaf", ["doc_id"])
+    root = F.lit(manifest.root)
+    folded = merkle.fold(F.coalesce("now", "leaf"), F.col("proof"))
+    return merkle.prove(manifest, manifest.leaves).select(
+        "doc_id", "leaf", "subroot", root.alias("root"), merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
+        folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
