@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tabforge.llm import (byte_pairs, collision_search, line_chunks, masked_model, merkle, packing, quality, quantised_vectors,
+from tabforge.llm import (byte_pairs, collision_search, impact_search, licences, line_chunks, masked_model, merkle, packing, quality, quantised_vectors,
                           sharding, shingle_join, toxicity)
 from tabforge.session import scratch_path
 
@@ -113,3 +113,19 @@ def verified_documents(spark: SparkSession, base: str) -> DataFrame:
     return merkle.prove(manifest, manifest.leaves).select(
         "doc_id", "leaf", "subroot", root.alias("root"), merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def ranked_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty best documents for each benchmark text."""
+    return impact_search.search(read(spark, base, "documents"), read(spark, base, "benchmark"))
+
+
+def licensed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Licence notices of every document: how many of the three common phrases, where, and all labels."""
+    found = licences.find_notices(read(spark, base, "documents").select("doc_id", "text"))
+    common = F.filter("places", lambda p: p["label"].isin("cc-by", "gpl", "reserved"))
+    names = lambda places: F.array_join(F.array_sort(F.array_distinct(places["label"])), ",")
+    return found.select("doc_id", "n_words", "places", common.alias("common")).select(
+        "doc_id", "n_words", F.size("common").cast("long").alias("n_base"), F.array_min("common.start").cast("long").alias("first_word"),
+        F.array_max("common.start").cast("long").alias("last_word"), names(F.col("common")).alias("base_labels"),
+        names(F.col("places")).alias("labels"), F.coalesce(F.array_max("places.share"), F.lit(0.0)).alias("score"))
