@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabforge.functions.columns import utc_date
 from tabforge.operators.ranks import running_before
 from tabforge.plans.sql_common import CURRENT_MANIFEST_CTE, CURRENT_SCORING_CTE
 from tabforge.session import scratch_path
-from tabforge.sources.manifest import KEY, MANIFEST_COLUMNS, SCORE_COLUMNS, current_manifest, current_scoring, read_table
+from tabforge.sources.manifest import (FEATURES, KEY, LABEL, MANIFEST_COLUMNS, SCORE_COLUMNS, VERSION_ORDER, current_manifest,
+                                       current_scoring, read_table)
 
 
 def current_manifest_table(spark: SparkSession, base: str) -> DataFrame:
@@ -76,6 +77,25 @@ def redelivered_records(spark: SparkSession, base: str) -> DataFrame:
     return m.groupBy("record_id").agg(F.max(KEY).alias(KEY), F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
+def manifest_history(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of each passenger with its period of validity and the columns it changed.
+
+    The history is written with all manifest columns, so that the table of any past moment is a filter
+    on ``valid_from`` and ``valid_to``; the summary columns are returned. Copies of a record count once.
+    A passenger has few versions (corrections of one booking), so one task can order them.
+    """
+    versions = read_table(spark, base, "manifest").dropDuplicates(["record_id"])
+    by_passenger = Window.partitionBy(KEY).orderBy(*VERSION_ORDER)
+    number = F.row_number().over(by_passenger)
+    names = [F.when(~F.col(c).eqNullSafe(F.lag(c).over(by_passenger)), c) for c in [*FEATURES, LABEL]]
+    changed = F.when(number > 1, F.array_join(F.array(*names), ","))  # leaves out the nulls of equal columns
+    following = F.lead("updated_at").over(by_passenger)
+    path = out_dir or scratch_path(spark, "manifest-history")
+    (versions.select(*MANIFEST_COLUMNS, number.alias("version_no"), F.col("updated_at").alias("valid_from"), following.alias("valid_to"),
+                     F.lead("record_id").over(by_passenger).isNull().alias("is_current"), changed.alias("changed")).write.parquet(path))
+    return spark.read.parquet(path).select("record_id", KEY, "version_no", "valid_from", "valid_to", "is_current", "changed")
+
+
 # Current labelled table.
 CURRENT_MANIFEST_SQL = f"""
 WITH {CURRENT_MANIFEST_CTE}
@@ -112,3 +132,12 @@ SELECT receipt_date, count(*) AS versions, count_if(delay > 86400) AS late, coun
 REDELIVERED_RECORDS_SQL = """
 SELECT record_id, max(PassengerId) AS PassengerId, count(*) AS copies FROM manifest GROUP BY record_id HAVING count(*) > 1
 """
+
+# Every version of a passenger with its period and what it changed.
+MANIFEST_HISTORY_SQL = f"""
+WITH v AS (SELECT * FROM manifest QUALIFY row_number() OVER (PARTITION BY record_id) = 1)
+SELECT record_id, PassengerId, CAST(row_number() OVER w AS INT) AS version_no, updated_at AS valid_from,
+       lead(updated_at) OVER w AS valid_to, lead(record_id) OVER w IS NULL AS is_current,
+       CASE WHEN row_number() OVER w > 1 THEN concat_ws(',', {", ".join(f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END" for c in [*FEATURES, LABEL])}) END AS changed
+FROM v WINDOW w AS (PARTITION BY PassengerId ORDER BY updated_at, received_at, record_id)
+"""

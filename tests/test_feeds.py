@@ -9,6 +9,7 @@ CASES = [
     ("late_versions", fd.LATE_VERSIONS_SQL),
     ("late_arrival_counts", fd.LATE_ARRIVAL_COUNTS_SQL),
     ("redelivered_records", fd.REDELIVERED_RECORDS_SQL),
+    ("manifest_history", fd.MANIFEST_HISTORY_SQL),
 ]
 
 
@@ -29,3 +30,15 @@ def test_running_max_spreads_a_hot_key(spark):
     for k, t, v in sorted(rows, key=lambda r: (r[0], r[1])):
         assert got[(k, t)] == best.get(k)
         best[k] = v if best.get(k) is None else max(best[k], v)
+
+
+def test_history_rebuilds_past_and_present_tables(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+    from tabforge.sources.manifest import latest_versions, read_table
+    fd.manifest_history(spark, sf001, str(tmp_path / "history"))
+    history = spark.read.parquet(str(tmp_path / "history"))
+    assert history.where("is_current").select("record_id").exceptAll(fd.current_manifest_table(spark, sf001).select("record_id")).count() == 0
+    moment = F.lit("2026-05-01").cast("timestamp")
+    then = history.where((F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment))).select("record_id")
+    want = latest_versions(read_table(spark, sf001, "manifest").where(F.col("updated_at") <= moment)).select("record_id")
+    assert then.count() == want.count() > 0 and then.exceptAll(want).count() == 0
