@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabforge.session import scratch_path
-from tabforge.sources.manifest import KEY, MANIFEST_COLUMNS, VERSION_ORDER, read_table
-from tabforge.streaming.store import KeyedStore
-from tabforge.streaming.upsert import manifest_stream, stream_current_table, upsert_by_day
+from tabforge.sources.manifest import KEY, MANIFEST_COLUMNS, current_manifest, read_table
+from tabforge.streaming.batches import apply_days, read_current
+from tabforge.streaming.scoring import fit_frozen_scorer, stream_predictions
+from tabforge.streaming.upsert import current_state, manifest_stream, store_stream
 
 
 def upsert_manifest(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
-    """Merge the manifest feed day by day into a stored table keyed by PassengerId; return it."""
-    store = KeyedStore(spark, store_root or scratch_path(spark, "manifest-store"), KEY, VERSION_ORDER, MANIFEST_COLUMNS)
-    upsert_by_day(read_table(spark, base, "manifest").select(*MANIFEST_COLUMNS), store)
-    return store.current().select(*MANIFEST_COLUMNS)
+    """Add the receipt days of the manifest feed that are new to the stored table, and return its current rows."""
+    root = store_root or scratch_path(spark, "manifest-store")
+    apply_days(read_table(spark, base, "manifest").select(*MANIFEST_COLUMNS), root)
+    return read_current(spark, root).select(*MANIFEST_COLUMNS)
 
 
 def stream_upsert_manifest(spark: SparkSession, base: str, store_root: str | None = None,
@@ -22,11 +23,9 @@ def stream_upsert_manifest(spark: SparkSession, base: str, store_root: str | Non
     """Read the manifest as a stream and maintain the current table; return it after the stream
     has caught up."""
     root = store_root or scratch_path(spark, "manifest-stream-store")
-    store = KeyedStore(spark, root, KEY, VERSION_ORDER, MANIFEST_COLUMNS)
-    q = stream_current_table(manifest_stream(spark, base, file_glob="manifest.parquet"), store,
-                             checkpoint or f"{root}/_checkpoint")
-    q.awaitTermination()
-    return store.current().select(*MANIFEST_COLUMNS)
+    state = current_state(manifest_stream(spark, base, file_glob="manifest.parquet"), columns=MANIFEST_COLUMNS)
+    store_stream(state, root, checkpoint or f"{root}/checkpoint").awaitTermination()
+    return read_current(spark, root).select(*MANIFEST_COLUMNS)
 
 
 SCORE_SCHEMA = ("record_id bigint, PassengerId string, HomePlanet string, CryoSleep boolean, Cabin string, "
@@ -39,11 +38,8 @@ def stream_score_arrivals(spark: SparkSession, base: str, store_root: str | None
                           checkpoint: str | None = None) -> DataFrame:
     """Fit features and a classifier once on the current manifest, then score manifest_score
     versions as they stream in, keeping each passenger's prediction for its newest version."""
-    from tabforge.sources.manifest import current_manifest
-    from tabforge.streaming.scoring import PREDICTION_COLUMNS, fit_frozen_scorer, stream_predictions
     feats, model = fit_frozen_scorer(current_manifest(spark, base).cache())
     root = store_root or scratch_path(spark, "score-stream-store")
-    store = KeyedStore(spark, root, KEY, VERSION_ORDER, PREDICTION_COLUMNS)
     stream = manifest_stream(spark, base, SCORE_SCHEMA, file_glob="manifest_score.parquet")
-    stream_predictions(stream, feats, model, store, checkpoint or f"{root}/_checkpoint").awaitTermination()
-    return store.current().select(KEY, "record_id", "Transported")
+    stream_predictions(stream, feats, model, root, checkpoint or f"{root}/checkpoint").awaitTermination()
+    return read_current(spark, root).select(KEY, "record_id", "Transported")

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from tabforge.models import classifiers as C
 from tabforge.plans.chain import fit_features, main_chain
 from tabforge.sources.manifest import KEY, VERSION_ORDER
-from tabforge.streaming.store import KeyedStore
-from tabforge.streaming.upsert import current_state
+from tabforge.streaming.upsert import current_state, store_stream
 
 PREDICTION_COLUMNS = [KEY, "record_id", "Transported", "updated_at", "received_at"]
 
@@ -31,13 +30,7 @@ def score_stream(stream: DataFrame, feats: PipelineModel, model) -> DataFrame:
     return out.select(KEY, "record_id", (p > 0.5).alias("Transported"), "updated_at", "received_at")
 
 
-def stream_predictions(stream: DataFrame, feats: PipelineModel, model, store: KeyedStore, checkpoint: str,
-                       trigger_once: bool = True):
-    """Upsert each passenger's prediction for its newest version into ``store``."""
+def stream_predictions(stream: DataFrame, feats: PipelineModel, model, root: str, checkpoint: str, trigger_once: bool = True):
+    """Store each passenger's prediction for its newest version under ``root``."""
     state = current_state(score_stream(stream, feats, model), KEY, VERSION_ORDER, PREDICTION_COLUMNS)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, f"stream-{batch_id:012d}")
-
-    writer = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
-    return (writer.trigger(availableNow=True) if trigger_once else writer).start()
+    return store_stream(state, root, checkpoint, trigger_once)

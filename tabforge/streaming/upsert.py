@@ -1,11 +1,8 @@
-"""Keep the current passenger table up to date from the version feed.
+"""Keep the current passenger table up to date from the version feed read as a stream.
 
-* :func:`upsert_by_day` merges the feed one UTC receipt day at a time into a :class:`KeyedStore`,
-  resuming after the last committed day and skipping days already applied.
-* :func:`stream_current_table` does the same continuously with Structured Streaming: a
-  streaming ``max(struct(version order, payload))`` per key keeps one state row per passenger in
-  the checkpointed state store; each micro-batch's changed keys are upserted into the store,
-  committed under the micro-batch id so a replayed batch is not applied twice.
+A streaming ``max(struct(version order, payload))`` per key keeps one state row per passenger in the
+checkpointed state store. The keys that a micro-batch changed are stored under its id, so a micro-batch
+that is replayed after a restart replaces itself.
 """
 
 from __future__ import annotations
@@ -13,36 +10,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tabforge.functions.columns import utc_date
 from tabforge.sources.manifest import KEY, VERSION_ORDER, latest_versions
-from tabforge.streaming.store import KeyedStore
-
-
-def receipt_days(feed: DataFrame, ts: str = "received_at") -> list[str]:
-    """The distinct UTC receipt days of a feed, in order (one small aggregate)."""
-    return [str(r[0]) for r in feed.select(utc_date(ts).alias("d")).distinct().orderBy("d").collect()]
-
-
-def upsert_by_day(feed: DataFrame, store: KeyedStore, ts: str = "received_at", stop_after: int | None = None) -> KeyedStore:
-    """Merge the feed into ``store`` one receipt day at a time, in day order.
-
-    Days already committed are skipped, so a rerun or a restart after a stop continues from the
-    first unapplied day.  ``stop_after`` stops after that many newly applied days (used to show
-    a restart).
-    """
-    done = store.applied()
-    applied_now = 0
-    for day in receipt_days(feed, ts):
-        if day in done:
-            continue
-        batch = feed.where(utc_date(ts) == F.lit(day).cast("date"))
-        store.merge(batch, day)
-        applied_now += 1
-        if stop_after is not None and applied_now >= stop_after:
-            break
-    return store
+from tabforge.streaming.batches import write_batch
 
 
 def current_state(stream: DataFrame, key: str = KEY, order: Sequence[str] = VERSION_ORDER,
@@ -51,17 +21,11 @@ def current_state(stream: DataFrame, key: str = KEY, order: Sequence[str] = VERS
     return latest_versions(stream, key, order, columns)
 
 
-def stream_current_table(stream: DataFrame, store: KeyedStore, checkpoint: str, key: str = KEY,
-                         order: Sequence[str] = VERSION_ORDER, trigger_once: bool = True):
-    """Start the continuous upsert of ``stream`` into ``store``; returns the StreamingQuery."""
-    state = current_state(stream, key, order, store.columns)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, f"stream-{batch_id:012d}")
-
-    writer = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
-    writer = writer.trigger(availableNow=True) if trigger_once else writer
-    return writer.start()
+def store_stream(state: DataFrame, root: str, checkpoint: str, trigger_once: bool = True):
+    """Start writing the changed rows of each micro-batch under ``root``; returns the StreamingQuery."""
+    writer = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: write_batch(batch, root, f"stream-{batch_id:012d}"))
+    return (writer.trigger(availableNow=True) if trigger_once else writer).start()
 
 
 def manifest_stream(spark: SparkSession, folder: str, schema: str | None = None, files_per_batch: int | None = None,

@@ -4,9 +4,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tabforge.plans import feeds, maintenance
-from tabforge.sources.manifest import KEY, MANIFEST_COLUMNS, VERSION_ORDER, read_table
-from tabforge.streaming.store import KeyedStore
-from tabforge.streaming.upsert import manifest_stream, stream_current_table, upsert_by_day
+from tabforge.sources.manifest import MANIFEST_COLUMNS, current_manifest, latest_versions, read_table
+from tabforge.streaming.batches import applied_days, apply_days, read_current
+from tabforge.streaming.upsert import current_state, manifest_stream, store_stream
 from tests.oracle import spark_rows
 
 
@@ -17,17 +17,18 @@ def _same(a, b):
     assert sorted(ra, key=str) == sorted(rb, key=str)
 
 
-def test_upsert_by_day_restart_and_rerun(spark, sf0001):
+def test_upsert_by_day_restart_and_rerun(spark, sf0001, tmp_path):
     feed = read_table(spark, sf0001, "manifest").select(*MANIFEST_COLUMNS)
-    root = tempfile.mkdtemp(prefix="store-")
-    store = KeyedStore(spark, root, KEY, VERSION_ORDER, MANIFEST_COLUMNS)
-    upsert_by_day(feed, store, stop_after=5)
-    assert len(store.applied()) == 5
-    store = upsert_by_day(feed, KeyedStore(spark, root, KEY, VERSION_ORDER, MANIFEST_COLUMNS))
-    first = store.applied()
-    day = sorted(first)[3]
-    assert store.merge(feed.where(F.to_date("received_at") == F.lit(day).cast("date")), day) is False
-    _same(store.current(), feeds.current_manifest_table(spark, sf0001))
+    root = str(tmp_path / "store")
+    first = apply_days(feed, root, most=5)
+    assert len(first) == 5 and applied_days(spark, root) == first
+    five = feed.where(F.to_date("received_at") <= F.lit(first[-1]).cast("date"))
+    _same(read_current(spark, root), latest_versions(five))
+    spark.createDataFrame([], "day string").write.mode("overwrite").parquet(f"{root}/applied")  # as if stopped before days were recorded
+    assert apply_days(feed, root, most=7)[:5] == first
+    rest = apply_days(feed, root)
+    assert rest and min(rest) > first[-1] and apply_days(feed, root) == []
+    _same(read_current(spark, root), feeds.current_manifest_table(spark, sf0001))
 
 
 def test_stream_upsert_with_restart(spark, sf0001):
@@ -35,18 +36,23 @@ def test_stream_upsert_with_restart(spark, sf0001):
     src = tempfile.mkdtemp(prefix="feed-")
     feed = read_table(spark, sf0001, "manifest").select(*MANIFEST_COLUMNS)
     days = sorted(str(r[0]) for r in feed.select(F.to_date("received_at")).distinct().collect())
-    for i, d in enumerate(days[:10]):
-        feed.where(F.to_date("received_at") == F.lit(d).cast("date")).coalesce(1).write.parquet(os.path.join(src, f"day={i:03d}"))
+    half = feed.withColumn("late", F.to_date("received_at") > F.lit(days[10]).cast("date")).cache()
     root = tempfile.mkdtemp(prefix="sstore-")
-    ck = os.path.join(root, "_ck")
-    store = KeyedStore(spark, root, KEY, VERSION_ORDER, MANIFEST_COLUMNS)
-    stream_current_table(manifest_stream(spark, src, files_per_batch=3), store, ck).awaitTermination()
-    n_first = len(store.applied())
-    for i, d in enumerate(days[10:], start=10):
-        feed.where(F.to_date("received_at") == F.lit(d).cast("date")).coalesce(1).write.parquet(os.path.join(src, f"day={i:03d}"))
-    stream_current_table(manifest_stream(spark, src, files_per_batch=50), store, ck).awaitTermination()
-    assert len(store.applied()) > n_first
-    _same(store.current(), feeds.current_manifest_table(spark, sf0001))
+
+    def batches():
+        return spark.read.parquet(f"{root}/versions").select("batch").distinct().count()
+
+    def run(files):
+        state = current_state(manifest_stream(spark, src, files_per_batch=files), columns=MANIFEST_COLUMNS)
+        store_stream(state, root, f"{root}/checkpoint").awaitTermination()
+
+    half.where("NOT late").drop("late").repartition(6).write.parquet(os.path.join(src, "part=0"))
+    run(3)
+    n_first = batches()
+    half.where("late").drop("late").repartition(6).write.parquet(os.path.join(src, "part=1"))
+    run(50)
+    assert batches() > n_first >= 2
+    _same(read_current(spark, root), feeds.current_manifest_table(spark, sf0001))
 
 
 def test_stream_upsert_query(spark, sf0001):
@@ -60,3 +66,6 @@ def test_stream_score_arrivals(spark, sf0001):
     cur = current_score_rows(spark, sf0001).select("PassengerId", "record_id")
     assert out.count() == cur.count()
     assert out.join(cur, ["PassengerId", "record_id"]).count() == cur.count()
+    share = out.agg(F.avg(F.col("Transported").cast("double"))).first()[0]
+    labelled = current_manifest(spark, sf0001).agg(F.avg(F.col("Transported").cast("double"))).first()[0]
+    assert abs(share - labelled) < 0.2  # predictions of both kinds, about as many as among the labelled
