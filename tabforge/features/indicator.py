@@ -9,6 +9,7 @@ from tabforge.features.passenger import drop_equal
 from tabforge.functions.columns import before_first, is_missing, part, right_closed_bins, whole_number
 from tabforge.operators.fitting import collect_stats
 from tabforge.operators.groups import with_group_size
+from tabforge.operators.quantiles import exact_quantiles
 
 # Exploration age groups used as dummies: right-closed bins over these edges, with these labels.
 AGE_EDGES = [0, 12, 18, 25, 35, 50, 100]
@@ -59,9 +60,9 @@ class CabinGroups(FittedEstimator):
     def fit_state(self, df, cfg):
         cabin = F.coalesce(F.col("Cabin"), F.lit("Unknown/0/Unknown"))
         num = whole_number(F.coalesce(part(cabin, 2), F.lit("0"))).cast("double")
-        med = collect_stats(df, {"m": F.median(num)})["m"] or 0.0
-        e = collect_stats(df, {"e": F.percentile(F.coalesce(num, F.lit(med)), F.array(*[F.lit(p) for p in (0, .2, .4, .6, .8, 1)]))})["e"]
-        return {"median": float(med), "edges": drop_equal([float(x) for x in e])}
+        med = (exact_quantiles(df, {"m": (num, [0.5])})["m"] or [0.0])[0]
+        e = exact_quantiles(df, {"e": (F.coalesce(num, F.lit(med)), [0.0, 0.2, 0.4, 0.6, 0.8, 1.0])})["e"]
+        return {"median": med, "edges": drop_equal(e)}
 
 
 class GroupAndSpendModel(FittedModel):

@@ -9,6 +9,7 @@ from tabforge.features.base import FittedEstimator, FittedModel
 from tabforge.functions.columns import before_first, finite, part, whole_number
 from tabforge.operators.fitting import collect_stats
 from tabforge.operators.groups import with_group_size
+from tabforge.operators.quantiles import exact_quantiles
 from tabforge.session import scratch_path
 
 QUANTILE_EDGES = [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]
@@ -63,12 +64,9 @@ class LocationFeatures(FittedEstimator):
 
     def fit_state(self, df, cfg):
         num = whole_number(part(F.col(cfg["cabin"]), 2)).cast("double")
-        med = collect_stats(df, {"m": F.median(num)})["m"]
-        med = 0.0 if med is None else float(med)
-        filled = F.coalesce(num, F.lit(med))
-        q = collect_stats(df, {"e": F.percentile(filled, F.array(*[F.lit(p) for p in QUANTILE_EDGES])),
-                               "f": F.percentile(filled, F.array(F.lit(0.33), F.lit(0.67)))})
-        return {"median": med, "edges": drop_equal([float(e) for e in q["e"]]), "q33": q["f"][0], "q67": q["f"][1],
+        med = (exact_quantiles(df, {"m": (num, [0.5])})["m"] or [0.0])[0]
+        q = exact_quantiles(df, {"q": (F.coalesce(num, F.lit(med)), [*QUANTILE_EDGES, 0.33, 0.67])})["q"]
+        return {"median": med, "edges": drop_equal(q[:-2]), "q33": q[-2], "q67": q[-1],
                 "outputs": ["deck", "number_group", "side_p", "front", "back"]}
 
 
@@ -107,13 +105,12 @@ class AmountFeatures(FittedEstimator):
 
     def fit_state(self, df, cfg):
         cols = cfg["columns"]
-        med = collect_stats(df, {c: F.median(finite(F.col(c))) for c in cols})
-        med = {c: (0.0 if v is None else float(v)) for c, v in med.items()}
+        med = {c: (q or [0.0])[0] for c, q in exact_quantiles(df, {c: (finite(F.col(c)), [0.5]) for c in cols}).items()}
         filled = {c: F.coalesce(finite(F.col(c)), F.lit(med[c])) for c in cols}
         total = sum((filled[c] for c in cols[1:]), filled[cols[0]])
         logs = {**{c: filled[c] for c in cols}, "TotalSpending": total}
-        lm = collect_stats(df, {k: F.median(F.when(x > -1, F.log1p(x))) for k, x in logs.items()})
-        return {"medians": med, "log_medians": {k: (0.0 if v is None else float(v)) for k, v in lm.items()},
+        lm = exact_quantiles(df, {k: (F.when(x > -1, F.log1p(x)), [0.5]) for k, x in logs.items()})
+        return {"medians": med, "log_medians": {k: (q or [0.0])[0] for k, q in lm.items()},
                 "outputs": ["TotalSpending"] + [f"{c}_Ratio" for c in cols] + [f"{c}_Log" for c in cols + ["TotalSpending"]]}
 
 
@@ -152,8 +149,7 @@ class MemberFeatures(FittedEstimator):
 
     def fit_state(self, df, cfg):
         age_col = F.nanvl(F.col(cfg["age"]), F.lit(None).cast("double"))
-        med = collect_stats(df, {"m": F.median(age_col)})["m"]
-        med = 0.0 if med is None else float(med)
+        med = (exact_quantiles(df, {"m": (age_col, [0.5])})["m"] or [0.0])[0]
         age = F.coalesce(age_col, F.lit(med))
         seen = collect_stats(df, {lab: F.count_if((age > F.lit(AGE_EDGES[i])) & (
             (age <= F.lit(AGE_EDGES[i + 1])) if AGE_EDGES[i + 1] != float("inf") else (age < F.lit(AGE_EDGES[i + 1]))))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tabforge.features.base import FittedEstimator, FittedModel
 from tabforge.functions.columns import finite, no_nan
 from tabforge.operators.fitting import collect_stats
+from tabforge.operators.quantiles import exact_quantiles
 
 
 def missing_to_null(c: Column, missing: str) -> Column:
@@ -65,7 +66,7 @@ class NumericImputer(FittedEstimator):
     """Fill missing numbers with the training median, mean, mode or a constant.
 
     ``missing`` says what counts as missing: 'nan' (NULL or NaN) or 'nonfinite' (also +/-inf).
-    The median is exact (``median``); ``exact=False`` uses ``percentile_approx`` for very high
+    The median is exact; ``exact=False`` uses ``percentile_approx`` for very high
     cardinality columns.  An all-missing column fails at fit unless the strategy is 'constant'.
     """
 
@@ -80,18 +81,21 @@ class NumericImputer(FittedEstimator):
         cols, strategy = cfg["columns"], cfg["strategy"]
         if strategy == "constant":
             return {"fills": {c: float(cfg["fill_value"]) for c in cols}}
-        exprs = {}
+        exprs, medians = {}, {}
         for c in cols:
             x = missing_to_null(F.col(c), cfg["missing"])
             if strategy == "median":
-                exprs[c] = F.median(x) if cfg["exact"] else F.percentile_approx(x, 0.5, 10000)
+                if cfg["exact"]:
+                    medians[c] = (x, [0.5])
+                else:
+                    exprs[c] = F.percentile_approx(x, 0.5, 10000)
             elif strategy == "mean":
                 exprs[c] = F.avg(x)
             elif strategy == "mode":
                 exprs[c] = F.mode(x, True)
             else:
                 raise ValueError(f"unknown strategy {strategy}")
-        stats = collect_stats(df, exprs)
+        stats = collect_stats(df, exprs) | {c: q and q[0] for c, q in exact_quantiles(df, medians).items()}
         empty = [c for c in cols if stats[c] is None]
         if empty:
             raise ValueError(f"cannot fit {strategy} of all-missing columns {empty}")
@@ -155,7 +159,7 @@ class Standardizer(FittedEstimator):
 
     def fit_state(self, df, cfg):
         cols = cfg["columns"]
-        meds = collect_stats(df, {c: F.median(missing_to_null(F.col(c), cfg["missing"])) for c in cols})
+        meds = {c: q and q[0] for c, q in exact_quantiles(df, {c: (missing_to_null(F.col(c), cfg["missing"]), [0.5]) for c in cols}).items()}
         filled = {c: F.coalesce(missing_to_null(F.col(c), cfg["missing"]), F.lit(meds[c]).cast("double")) for c in cols}
         mom = collect_stats(df, {**{f"{c}__mean": F.avg(filled[c]) for c in cols},
                                  **{f"{c}__sd": F.stddev_pop(filled[c]) for c in cols}})

@@ -6,11 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabforge.features.passenger import AmountFeatures, FirstSeenEncoder, LocationFeatures, MemberFeatures
+from tabforge.features.passenger import AmountFeatures, FirstSeenEncoder, LocationFeatures, MemberFeatures, drop_equal
 from tabforge.features.stages import CategoricalImputer, LabelEncoder, NumericImputer, OneHotEncoder, Standardizer
 from tabforge.functions.columns import (before_first, first_char, first_nonblank_char, flag, last_token, no_nan,
                                         part, right_closed_bins, row_total, whole_number)
-from tabforge.operators.fitting import collect_stats
+from tabforge.operators.quantiles import exact_quantiles
 from tabforge.plans.sql_common import CURRENT_MANIFEST_CTE, CURRENT_SCORING_CTE
 from tabforge.sources.manifest import AMOUNTS, NUMERIC, both_tables, current_manifest, current_scoring
 
@@ -63,13 +63,11 @@ def split_cabin(spark: SparkSession, base: str) -> DataFrame:
 
 def cabin_number_bins(spark: SparkSession, base: str) -> DataFrame:
     """Five quantile groups of cabin number over the table itself (minimum included)."""
-    cur = current_manifest(spark, base, ["Cabin"])
+    cur = current_manifest(spark, base, ["Cabin"]).cache()
     num = whole_number(part("Cabin", 2)).cast("double")
-    med = collect_stats(cur, {"m": F.median(num)})["m"]
+    med = (exact_quantiles(cur, {"m": (num, [0.5])})["m"] or [None])[0]
     filled = F.coalesce(num, F.lit(med).cast("double"))
-    edges = collect_stats(cur, {"e": F.percentile(filled, F.array(*[F.lit(p) for p in (0, .2, .4, .6, .8, 1)]))})["e"]
-    from tabforge.features.passenger import drop_equal
-    edges = drop_equal([float(e) for e in edges]) if edges else []
+    edges = drop_equal(exact_quantiles(cur, {"e": (filled, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0])})["e"] or [])
     labels = [f"G{i + 1}" for i in range(len(edges) - 1)]
     if len(edges) == 1:
         grp = F.when(filled == F.lit(edges[0]), F.lit("G1"))
