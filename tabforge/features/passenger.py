@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.features.base import FittedEstimator, FittedModel
@@ -159,8 +162,30 @@ class MemberFeatures(FittedEstimator):
                 "outputs": ["GroupSize", "IsSolo", "AgeGroup", "VIP_flag"]}
 
 
+class _CodesWriter(DefaultParamsWriter):
+    """Saves the vocabulary table with the model, so that it no longer needs the one that fitting wrote."""
+
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.vocabulary(SparkSession.active()).write.parquet(f"{path}/codes")
+
+
+class _CodesReader(DefaultParamsReader):
+    def load(self, path: str) -> "FirstSeenModel":
+        model = super().load(path)
+        model._set(state=json.dumps({**model.fitted(), "table": f"{path}/codes"}))
+        return model
+
+
 class FirstSeenModel(FittedModel):
-    """Codes joined from the vocabulary table that fitting wrote."""
+    """Codes joined from the vocabulary table that fitting wrote, or that was saved with the model."""
+
+    def write(self) -> _CodesWriter:
+        return _CodesWriter(self)
+
+    @classmethod
+    def read(cls) -> _CodesReader:
+        return _CodesReader(cls)
 
     def vocabulary(self, spark) -> DataFrame:
         return spark.read.parquet(self.fitted()["table"])
@@ -174,7 +199,7 @@ class FirstSeenModel(FittedModel):
 class FirstSeenEncoder(FittedEstimator):
     """Dense codes in order of first appearance (by ``order`` columns); NULL is a value of its own;
     values unseen at fit share the next code. The vocabulary may grow with the data: it is written as
-    a table under the session's checkpoint folder, and the model holds its path."""
+    a table under the session's checkpoint folder, and saved with the model."""
 
     model_class = FirstSeenModel
 

@@ -91,3 +91,15 @@ def test_read_csv_sets_bad_lines_aside(spark, tmp_path):
     assert sorted(r.id for r in rows.select("id").collect()) == ["1", "3"]
     bad = {(r.id, r.age, r.line) for r in spark.read.parquet(str(tmp_path / "bad")).collect()}
     assert bad == {("2", "twenty", None), ("4", "1.0", "4,1.0")}
+
+
+def test_first_seen_codes_are_saved_with_the_model(spark, tmp_path):
+    from pyspark.ml import Pipeline, PipelineModel
+    from tabforge.features.passenger import FirstSeenEncoder
+    df = spark.createDataFrame([("b", 1), ("a", 2), (None, 3), ("b", 4)], "v string, at int")
+    model = Pipeline(stages=[FirstSeenEncoder("v", ["at"], "code")]).fit(df)
+    model.save(str(tmp_path / "model"))
+    loaded = PipelineModel.load(str(tmp_path / "model"))
+    assert loaded.stages[0].fitted()["table"].startswith(str(tmp_path / "model"))
+    new = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), ("z", 4)], "v string, at int")
+    assert [r["code"] for r in loaded.transform(new).orderBy("at").collect()] == [1, 0, 2, 3]
