@@ -21,8 +21,8 @@ MISSING_FLAG_COLUMNS = NUMERIC + ["HomePlanet", "Destination"]
 
 
 def _both(spark, base, cols):
-    train, score = current_manifest(spark, base, cols), current_scoring(spark, base, cols)
-    return train, score
+    """Current labelled and scoring rows; fitting reads the labelled ones several times, so they are kept."""
+    return current_manifest(spark, base, cols).cache(), current_scoring(spark, base, cols)
 
 
 def _stack(model, train, score, out_cols):
