@@ -82,3 +82,17 @@ def test_predictions_are_written_with_a_header(spark, sf0001, tmp_path):
     out = models.write_predictions_file(spark, sf0001, str(tmp_path / "out"), "logistic_regression")
     assert out.columns == ["PassengerId", "Transported"] and {r["Transported"] for r in out.collect()} == {"True", "False"}
     assert all(open(f).readline() == "PassengerId,Transported\n" for f in (tmp_path / "out").glob("*.csv"))
+
+
+def test_cross_validation_sums_up_its_folds(spark, sf0001, train):
+    rows = {r["fold"]: r for r in models.cross_validate(spark, sf0001, k=2).collect()}
+    accuracies = [rows[f]["accuracy"] for f in (0, 1)]
+    assert set(rows) == {0, 1, None} and rows[None]["n"] == rows[0]["n"] + rows[1]["n"] == train.count()
+    assert rows[None]["accuracy"] == pytest.approx(np.mean(accuracies)) and rows[None]["std_accuracy"] == pytest.approx(np.std(accuracies))
+    assert min(accuracies) > 0.6 and rows[0]["std_accuracy"] is None
+
+
+def test_stack_of_stored_scores_beats_the_majority(spark, sf0001, train):
+    out = ensembles.stack_from_scores(spark, sf0001).join(train.select("PassengerId", "Transported"), "PassengerId")
+    found = out.agg(F.avg((F.col("prediction") == F.col("Transported")).cast("double")).alias("a"), F.avg(F.col("Transported").cast("double")).alias("s")).first()
+    assert found["a"] > max(found["s"], 1 - found["s"]) + 0.05
