@@ -30,14 +30,13 @@ def store_stream(state: DataFrame, root: str, checkpoint: str, trigger_once: boo
 
 def manifest_stream(spark: SparkSession, folder: str, schema: str | None = None, files_per_batch: int | None = None,
                     file_glob: str | None = None) -> DataFrame:
-    """Read the Parquet files in ``folder`` (optionally only those matching ``file_glob``) as a
-    stream with an explicit schema."""
+    """Read the Parquet files in ``folder`` (optionally only the files, and the folders of files,
+    matching ``file_glob``) as a stream with an explicit schema."""
     reader = spark.readStream.schema(schema or MANIFEST_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder)
+    # In braces even a plain name is a pattern; a stream refuses the plain path of a single file.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{file_glob}}}" if file_glob else folder)
 
 
 MANIFEST_SCHEMA = ("record_id bigint, PassengerId string, HomePlanet string, CryoSleep boolean, Cabin string, "

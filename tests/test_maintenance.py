@@ -60,6 +60,11 @@ def test_stream_upsert_query(spark, sf0001):
     _same(maintenance.upsert_manifest(spark, sf0001), feeds.current_manifest_table(spark, sf0001))
 
 
+def test_stream_upsert_of_a_table_of_many_files(spark, sf0001, tmp_path):
+    read_table(spark, sf0001, "manifest").repartition(3).write.parquet(str(tmp_path / "manifest.parquet"))
+    _same(maintenance.stream_upsert_manifest(spark, str(tmp_path)), feeds.current_manifest_table(spark, sf0001))
+
+
 def test_stream_score_arrivals(spark, sf0001):
     from tabforge.plans.feeds import current_score_rows
     out = maintenance.stream_score_arrivals(spark, sf0001)
