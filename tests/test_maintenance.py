@@ -65,6 +65,13 @@ def test_stream_upsert_of_a_table_of_many_files(spark, sf0001, tmp_path):
     _same(maintenance.stream_upsert_manifest(spark, str(tmp_path)), feeds.current_manifest_table(spark, sf0001))
 
 
+def test_stream_score_arrivals_of_a_table_of_many_files(spark, sf0001, tmp_path):
+    for name in ("manifest", "manifest_score"):
+        read_table(spark, sf0001, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    scored = maintenance.stream_score_arrivals(spark, str(tmp_path))
+    assert scored.count() == feeds.current_score_rows(spark, sf0001).count()
+
+
 def test_stream_score_arrivals(spark, sf0001):
     from tabforge.plans.feeds import current_score_rows
     out = maintenance.stream_score_arrivals(spark, sf0001)
