@@ -1,6 +1,7 @@
 import pytest
 from pyspark.ml import PipelineModel
 
+from tabforge.features.passenger import LocationFeatures
 from tabforge.features.stages import CategoricalImputer, LabelEncoder, NumericImputer, OneHotEncoder, Standardizer
 from tabforge.operators.columns import attach_columns, select_columns
 from tests.oracle import spark_rows
@@ -103,3 +104,10 @@ def test_first_seen_codes_are_saved_with_the_model(spark, tmp_path):
     assert loaded.stages[0].fitted()["table"].startswith(str(tmp_path / "model"))
     new = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), ("z", 4)], "v string, at int")
     assert [r["code"] for r in loaded.transform(new).orderBy("at").collect()] == [1, 0, 2, 3]
+
+
+@pytest.mark.parametrize("stage", [LocationFeatures()])
+def test_cabin_number_is_read_once_a_row(spark, stage):
+    df = spark.createDataFrame([(f"B/{i}/P",) for i in range(1, 12)], "Cabin string")
+    plan = stage.fit(df).transform(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 1
