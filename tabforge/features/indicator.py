@@ -39,7 +39,8 @@ class CabinGroupsModel(FittedModel):
     def apply(self, df, cfg, state):
         cabin = F.coalesce(F.col("Cabin"), F.lit("Unknown/0/Unknown"))
         num = whole_number(F.coalesce(part(cabin, 2), F.lit("0"))).cast("double")
-        filled = F.coalesce(num, F.lit(state["median"]))
+        columns = df.columns
+        df, filled = df.withColumn("_number", F.coalesce(num, F.lit(state["median"]))), F.col("_number")  # read from the text once a row
         edges = state["edges"]
         codes = None
         for i in range(len(edges) - 1):
@@ -47,7 +48,7 @@ class CabinGroupsModel(FittedModel):
             cond = lo_ok & (filled <= F.lit(edges[i + 1]))
             codes = F.when(cond, F.lit(i)) if codes is None else codes.when(cond, F.lit(i))
         code = codes if codes is not None else F.lit(None)
-        return df.select(*df.columns, before_first(cabin, "/").alias("Deck"), code.cast("int").alias("Cabin_Number_Group"),
+        return df.select(*columns, before_first(cabin, "/").alias("Deck"), code.cast("int").alias("Cabin_Number_Group"),
                          F.when(part(cabin, 3) == "P", 1).otherwise(0).cast("int").alias("Cabin_Side_P"))
 
 
@@ -69,11 +70,11 @@ class GroupAndSpendModel(FittedModel):
     def apply(self, df, cfg, state):
         sized = with_group_size(df, before_first("PassengerId", "_"), "_gs", "_grp")
         amounts = cfg["amounts"]
-        total = sum((F.col(c) for c in amounts[1:]), F.col(amounts[0]))
+        sized = sized.withColumns({"_total": sum((F.col(c) for c in amounts[1:]), F.col(amounts[0])), "_age": right_closed_bins(F.col("Age"), AGE_EDGES, AGE_LABELS)})
+        total, age = F.col("_total"), F.col("_age")
         gs = (F.col("_gs") - F.lit(state["gs_mean"])) / F.lit(state["gs_sd"] or 1.0)
         logs = [F.when(F.col(c) > -1, F.log1p(F.col(c))).alias(f"{c}_Log") for c in amounts]
         logs.append(F.when(total > -1, F.log1p(total)).alias("TotalSpending_Log"))
-        age = right_closed_bins(F.col("Age"), AGE_EDGES, AGE_LABELS)
         dummies = [(age == F.lit(lab)).cast("int").alias(f"Age_{lab}") for lab in AGE_LABELS]
         return sized.select(*df.columns, gs.alias("GroupSize"), F.when(F.col("_gs") == 1, 1).otherwise(0).alias("IsSolo"),
                             total.alias("TotalSpending"), (total > 0).cast("int").alias("HasAnySpending"), *logs, *dummies)

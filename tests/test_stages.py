@@ -1,6 +1,7 @@
 import pytest
 from pyspark.ml import PipelineModel
 
+from tabforge.features.indicator import CabinGroups
 from tabforge.features.passenger import LocationFeatures
 from tabforge.features.stages import CategoricalImputer, LabelEncoder, NumericImputer, OneHotEncoder, Standardizer
 from tabforge.operators.columns import attach_columns, select_columns
@@ -106,7 +107,7 @@ def test_first_seen_codes_are_saved_with_the_model(spark, tmp_path):
     assert [r["code"] for r in loaded.transform(new).orderBy("at").collect()] == [1, 0, 2, 3]
 
 
-@pytest.mark.parametrize("stage", [LocationFeatures()])
+@pytest.mark.parametrize("stage", [LocationFeatures(), CabinGroups()])
 def test_cabin_number_is_read_once_a_row(spark, stage):
     df = spark.createDataFrame([(f"B/{i}/P",) for i in range(1, 12)], "Cabin string")
     plan = stage.fit(df).transform(df)._jdf.queryExecution().optimizedPlan().toString()
