@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tabforge.models import classifiers as C
-from tabforge.plans import ensembles, models, networks
+from tabforge.plans import ensembles, folds, models, networks
 from tabforge.plans.folds import feature_rows, fold_fits, holdout_fit, learn_each
 from tabforge.sources.manifest import current_manifest, current_scoring
 
@@ -96,3 +96,18 @@ def test_stack_of_stored_scores_beats_the_majority(spark, sf0001, train):
     out = ensembles.stack_from_scores(spark, sf0001).join(train.select("PassengerId", "Transported"), "PassengerId")
     found = out.agg(F.avg((F.col("prediction") == F.col("Transported")).cast("double")).alias("a"), F.avg(F.col("Transported").cast("double")).alias("s")).first()
     assert found["a"] > max(found["s"], 1 - found["s"]) + 0.05
+
+
+def test_rows_of_one_large_file_are_dealt_to_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folds, "ROWS_PER_TASK", 100)
+    label = F.when(F.col("id") % 2 == 0, 1.0).otherwise(0.0)
+    rows = spark.range(1000).select(F.lit(0).alias("fit"), (F.col("id") >= 800).alias("held"), F.col("id").cast("string").alias("PassengerId"), F.array(label).alias("features"), label.alias("label"))
+    rows.coalesce(1).write.parquet(str(tmp_path / "rows"))
+    sizes = []
+
+    def learn(train, n):
+        sizes.extend(train.groupBy(F.spark_partition_id()).count().toPandas()["count"])
+        return C.logistic_regression(n).fit(train).transform
+
+    assert learn_each(spark.read.parquet(str(tmp_path / "rows")), learn).count() == 200
+    assert len(sizes) == 8 and sum(sizes) == 800 and max(sizes) < 200
