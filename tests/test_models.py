@@ -111,3 +111,14 @@ def test_rows_of_one_large_file_are_dealt_to_many_tasks(spark, tmp_path, monkeyp
 
     assert learn_each(spark.read.parquet(str(tmp_path / "rows")), learn).count() == 200
     assert len(sizes) == 8 and sum(sizes) == 800 and max(sizes) < 200
+
+
+def test_meta_learner_of_few_rows_takes_few_tasks(spark):
+    scores = spark.range(0, 600, 1, 60).select((F.col("id") / 600).alias("a"), (F.col("id") % 7 / 7).alias("b"), (F.col("id") > 250).cast("double").alias("label"))
+    context = spark.sparkContext
+    context.setJobGroup("meta-learner", "")
+    ensembles.fit_meta(scores, ["a", "b"], "gradient_boosting", 600)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup("meta-learner") for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(stage.numTasks for stage in stages if stage) <= 8
